@@ -12,6 +12,11 @@ from pyspark.sql import types as T
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
+def utc(text: str) -> dt.datetime:
+    """An aware UTC instant from ``YYYY-MM-DD HH:MM:SS`` text."""
+    return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+
+
 def spark_rows(df: DataFrame) -> list[tuple]:
     """Collect with timestamps as epoch microseconds and NTZ timestamps as text."""
     cols = []
