@@ -78,6 +78,13 @@ def time_text_ntz(c: Column | str) -> Column:
     return F.when(t.rlike(TIME_TEXT_PATTERN), body.try_cast("timestamp_ntz"))
 
 
+def time_text_utc(c: Column | str) -> Column:
+    """Parse a logger time text as a UTC instant (``TimestampType``); other forms give NULL."""
+    t = F.trim(_col(c))
+    body = F.regexp_replace(F.regexp_replace(t, "Z$", ""), " ", "T")
+    return F.when(t.rlike(TIME_TEXT_PATTERN), F.concat(body, F.lit("Z")).try_cast("timestamp"))
+
+
 def bad_time_text(c: Column | str) -> Column:
     """True when the trimmed text is non-empty and not a valid timestamp."""
     t = F.trim(_col(c))
