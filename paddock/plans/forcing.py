@@ -139,21 +139,60 @@ def probe_file_lines(file_rows: DataFrame) -> DataFrame:
     )
 
 
-def sensor_file_quarantine(file_rows: DataFrame) -> DataFrame:
-    """Probe files holding a time that fails to parse; each such file is rejected whole."""
-    lines = probe_file_lines(file_rows).withColumn("bad", bad_time_text("time_text"))
+def probe_file_day_partials(file_rows: DataFrame) -> DataFrame:
+    """One row per probe file and written date: line counts, bad times and profile sums.
+
+    Lines whose time is blank or fails to parse fall in the file's NULL-date
+    row.  This single partial aggregate over the lines feeds the quarantine,
+    the daily soil moisture, the live-probe test and the run report, so the
+    lines are scanned and shuffled once for all of them.
+    """
+    lines = probe_file_lines(file_rows)
+    bad = bad_time_text("time_text")
+    profile = (soil_water_mm(unified_percent("vwc1_pct", "vwc1_frac"))
+               + soil_water_mm(unified_percent("vwc2_pct", "vwc2_frac")))
+    return lines.groupBy("file_name", "sensor", F.to_date(time_text_ntz("time_text")).alias("date")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(bad).alias("n_bad_times"),
+        F.min(F.when(bad, F.col("line_no"))).alias("first_bad_line"),
+        F.sum(profile).alias("sum_profile"),
+        F.count(profile).alias("n_profile"),
+    )
+
+
+def quarantine_from_partials(partials: DataFrame) -> DataFrame:
+    """Probe files with at least one bad time, from the per-file-day partials."""
     return (
-        lines.groupBy("file_name", "sensor")
+        partials.groupBy("file_name", "sensor")
         .agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.count_if("bad").alias("n_bad_times"),
-            F.min(F.when(F.col("bad"), F.col("line_no"))).alias("first_bad_line"),
+            F.sum("n_lines").alias("n_lines"),
+            F.sum("n_bad_times").alias("n_bad_times"),
+            F.min("first_bad_line").alias("first_bad_line"),
         )
         .where(F.col("n_bad_times") > 0)
-        .select("file_name", "sensor", "n_lines", "n_bad_times", "first_bad_line")
     )
 
 
+def soil_from_partials(partials: DataFrame) -> DataFrame:
+    """Daily mean profile soil water of accepted files, from the per-file-day partials.
+
+    A file's rejection is its total of bad times, summed over its own days
+    by a window; the partials are day-sized, so this is cheap.
+    """
+    file_bad = F.sum("n_bad_times").over(Window.partitionBy("file_name"))
+    return (
+        partials.withColumn("_file_bad", file_bad)
+        .where((F.col("_file_bad") == 0) & F.col("date").isNotNull())
+        .select("sensor", "date",
+                F.when(F.col("n_profile") > 0, F.col("sum_profile") / F.col("n_profile")).alias("soil_moisture"))
+    )
+
+
+def sensor_file_quarantine(file_rows: DataFrame) -> DataFrame:
+    """Probe files holding a time that fails to parse; each such file is rejected whole."""
+    return quarantine_from_partials(probe_file_day_partials(file_rows))
+
+
 def accepted_file_lines(file_rows: DataFrame) -> DataFrame:
     """Lines of probe files that are not quarantined (anti-join on the file name)."""
     rejected = sensor_file_quarantine(file_rows).select("file_name")
@@ -182,12 +221,8 @@ def sensor_file_readings(file_rows: DataFrame) -> DataFrame:
 
 
 def daily_soil_moisture(file_rows: DataFrame) -> DataFrame:
-    """Daily mean 200 mm profile soil water per probe file (date as written)."""
-    return (
-        sensor_file_readings(file_rows)
-        .groupBy("sensor", F.to_date("ts").alias("date"))
-        .agg(F.avg("soil_moisture_mm").alias("soil_moisture"))
-    )
+    """Daily mean 200 mm profile soil water per accepted probe file (date as written)."""
+    return soil_from_partials(probe_file_day_partials(file_rows))
 
 
 # ---------------------------------------------------------------------------
@@ -228,16 +263,14 @@ def forcing_per_sensor(station_daily: DataFrame, soil_daily: DataFrame,
     days the probe reported but the station did not are lost.  Gain is
     against the previous station day of that probe.
 
-    Rows per probe are built as a date spine over the station's span joined
-    to the station days on ``date``; the station table is daily-sized, so
-    Spark broadcasts it when its measured size allows.
+    Rows per probe are built as a date spine over the station's span (one
+    scalar subquery, evaluated once, returns the span's days) joined to the
+    station days on ``date``; the station table is daily-sized, so Spark
+    broadcasts it when its measured size allows.
     """
     weather = station_daily.drop("soil_moisture", "runoff")
-    span = weather.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
-    spine = live_sensors(soil_daily).select(
-        "sensor",
-        F.explode(F.sequence(span.select("lo").scalar(), span.select("hi").scalar())).alias("date"),
-    )
+    span_days = weather.agg(F.sequence(F.min("date"), F.max("date"))).scalar()
+    spine = live_sensors(soil_daily).select("sensor", F.explode(span_days).alias("date"))
     rows = (
         spine.join(weather, "date", "inner")
         .join(soil_daily.select("sensor", "date", "soil_moisture"), ["sensor", "date"], "left")
@@ -270,23 +303,24 @@ def forcing_by_site(readings: DataFrame, soil_daily: DataFrame, probes: DataFram
     )
 
 
-def forcing_run_report(file_rows: DataFrame, forcing: DataFrame, soil_daily: DataFrame) -> DataFrame:
-    """Per probe file: ``written``, ``skipped`` (no soil moisture at all) or ``failed`` (quarantined)."""
-    files = probe_file_lines(file_rows).select("file_name", "sensor").distinct()
-    failed = sensor_file_quarantine(file_rows).select("file_name", F.lit(True).alias("failed"))
-    live = live_sensors(soil_daily).withColumn("live", F.lit(True))
+def forcing_run_report(partials: DataFrame, forcing: DataFrame) -> DataFrame:
+    """Per probe file: ``written``, ``skipped`` (no soil moisture at all) or ``failed`` (quarantined).
+
+    File status comes from the per-file-day partials (one small aggregate);
+    day counts come from the forcing rows.
+    """
+    files = partials.groupBy("file_name", "sensor").agg(
+        F.sum("n_bad_times").alias("_bad"),
+        F.sum(F.when(F.col("date").isNotNull(), F.col("n_profile"))).alias("_sm"),
+    )
     counts = forcing.groupBy("sensor").agg(
         F.count(F.lit(1)).alias("n_days"),
         F.count("soil_moisture").alias("n_days_with_soil_moisture"),
     )
-    joined = (
-        files.join(failed, "file_name", "left")
-        .join(live, "sensor", "left")
-        .join(counts, "sensor", "left")
-    )
+    joined = files.join(counts, "sensor", "left")
     status = (
-        F.when(F.col("failed").isNotNull(), F.lit("failed"))
-        .when(F.col("live").isNull(), F.lit("skipped"))
+        F.when(F.col("_bad") > 0, F.lit("failed"))
+        .when(F.coalesce(F.col("_sm"), F.lit(0)) == 0, F.lit("skipped"))
         .otherwise(F.lit("written"))
     )
     written = status == F.lit("written")
@@ -328,6 +362,12 @@ def _forcing_inputs(spark: SparkSession, base_dir: str) -> tuple[DataFrame, Data
     return station_forcing(t.station_readings), daily_soil_moisture(t.sensor_file_rows)
 
 
+def forcing_per_sensor_job_with_partials(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    t = Tables(spark, base_dir)
+    partials = probe_file_day_partials(t.sensor_file_rows)
+    return forcing_per_sensor(station_forcing(t.station_readings), soil_from_partials(partials)), partials
+
+
 def forcing_per_sensor_job(spark: SparkSession, base_dir: str) -> DataFrame:
     station, soil = _forcing_inputs(spark, base_dir)
     return forcing_per_sensor(station, soil)
@@ -347,9 +387,8 @@ def forcing_by_site_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forcing_run_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    station, soil = _forcing_inputs(spark, base_dir)
-    return forcing_run_report(t.sensor_file_rows, forcing_per_sensor(station, soil), soil)
+    forcing, partials = forcing_per_sensor_job_with_partials(spark, base_dir)
+    return forcing_run_report(partials, forcing)
 
 
 # ---------------------------------------------------------------------------
