@@ -70,9 +70,10 @@ def clean_station_measures(readings: DataFrame) -> DataFrame:
     })
 
 
-def _daily_weather_aggs() -> list[Column]:
+def _daily_weather_aggs(empty_sum: str = "zero") -> list[Column]:
+    rain = F.sum("rain") if empty_sum == "null" else F.coalesce(F.sum("rain"), F.lit(0.0))
     return [
-        F.coalesce(F.sum("rain"), F.lit(0.0)).alias("precipitation"),
+        rain.alias("precipitation"),
         F.min("temperature").alias("minimum_temperature"),
         F.max("temperature").alias("maximum_temperature"),
         F.avg("vapour_pressure").alias("vp_eff"),
@@ -105,25 +106,26 @@ def forcing_layout(daily: DataFrame, keys: list[str] | None = None) -> DataFrame
 
 
 def station_forcing(readings: DataFrame, lat_filter: float | None = DEFAULT_LAT,
-                    lon_filter: float | None = DEFAULT_LON) -> DataFrame:
+                    lon_filter: float | None = DEFAULT_LON, empty_sum: str = "zero") -> DataFrame:
     """Daily forcing rows from the readings taken at one location.
 
-    Rain is summed per UTC day (0 when the day has no rain value); the
-    temperature range, mean vapour pressure and mean wind skip missing
-    values.  The location filter applies only when both targets are given.
+    Rain is summed per UTC day (0 when the day has no rain value, or NULL
+    with ``empty_sum="null"``); the temperature range, mean vapour pressure
+    and mean wind skip missing values.  The location filter applies only
+    when both targets are given.
     """
     if lat_filter is not None and lon_filter is not None:
         readings = location_filter(readings, lat_filter, lon_filter)
-    daily = clean_station_measures(readings).groupBy("date").agg(*_daily_weather_aggs())
+    daily = clean_station_measures(readings).groupBy("date").agg(*_daily_weather_aggs(empty_sum))
     return forcing_layout(daily)
 
 
-def daily_station_weather(readings: DataFrame) -> DataFrame:
+def daily_station_weather(readings: DataFrame, empty_sum: str = "zero") -> DataFrame:
     """The station-forcing daily rules for every station, keyed by station and UTC day."""
     return (
         clean_station_measures(readings)
         .groupBy("station_id", "date")
-        .agg(*_daily_weather_aggs(), F.count(F.lit(1)).alias("n_readings"))
+        .agg(*_daily_weather_aggs(empty_sum), F.count(F.lit(1)).alias("n_readings"))
     )
 
 

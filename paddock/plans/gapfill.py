@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.clean import decimal_text, nan_to_null, nonzero, unreadable_text
-from paddock.functions.time import utc_date
+from paddock.functions.time import local_date, utc_date
 from paddock.operators.reshape import to_long
 from paddock.sources.tables import Tables
 
@@ -42,11 +42,15 @@ FILLED_LUX_COLUMNS = [
 ]
 
 
-def current_daily_means(readings: DataFrame) -> DataFrame:
-    """Daily means per probe and UTC day: VWC skips NULL, NaN and 0; lux skips NULL and NaN."""
+def _day(tz: str | None):
+    return utc_date("ts") if tz is None else local_date("ts", tz)
+
+
+def current_daily_means(readings: DataFrame, tz: str | None = None) -> DataFrame:
+    """Daily means per probe and day (UTC, or the zone ``tz``): VWC skips NULL, NaN and 0; lux skips NULL and NaN."""
     return (
         readings.where(F.col("ts").isNotNull())
-        .groupBy("sensor", utc_date("ts").alias("date"))
+        .groupBy("sensor", _day(tz).alias("date"))
         .agg(
             F.avg(nonzero("vwc1")).alias("vwc1"),
             F.avg(nonzero("vwc2")).alias("vwc2"),
@@ -55,10 +59,11 @@ def current_daily_means(readings: DataFrame) -> DataFrame:
     )
 
 
-def archive_daily_means(archive: DataFrame, with_counts: bool = True) -> DataFrame:
+def archive_daily_means(archive: DataFrame, with_counts: bool = True, tz: str | None = None) -> DataFrame:
     """Daily means of the text-valued older export, with rows and unreadable texts counted.
 
     A VWC text is a value only if, trimmed, it is a decimal number; 0 is missing.
+    Days are UTC unless ``tz`` names a zone.
     """
     aggs = [
         F.avg(nonzero(decimal_text("vwc1_text"))).alias("vwc1"),
@@ -73,11 +78,16 @@ def archive_daily_means(archive: DataFrame, with_counts: bool = True) -> DataFra
         ]
     return (
         archive.where(F.col("ts").isNotNull())
-        .groupBy("sensor", utc_date("ts").alias("date"))
+        .groupBy("sensor", _day(tz).alias("date"))
         .agg(*aggs)
     )
 
 
+def select_sensors(df: DataFrame, sensors: list[str]) -> DataFrame:
+    """Restrict a probe table to the given probe ids (compared exactly)."""
+    return df.where(F.col("sensor").isin(list(sensors)))
+
+
 def coverage_window(readings: DataFrame) -> DataFrame:
     """Per probe: first and last UTC day with any row, the window's length and the days with rows."""
     days = readings.where(F.col("ts").isNotNull()).select("sensor", utc_date("ts").alias("date"))
@@ -117,9 +127,13 @@ def fill_from_archive(current: DataFrame, archive: DataFrame) -> DataFrame:
     return joined.withColumns(cols).select(*GAP_FILLED_COLUMNS)
 
 
-def gap_filled_sensor_days(readings: DataFrame, archive: DataFrame) -> DataFrame:
-    """Daily VWC and lux per probe from the current export, filled from the older export."""
-    return fill_from_archive(current_daily_means(readings), archive_daily_means(archive, with_counts=False))
+def gap_filled_sensor_days(readings: DataFrame, archive: DataFrame, tz: str | None = None) -> DataFrame:
+    """Daily VWC and lux per probe from the current export, filled from the older export.
+
+    Days are UTC calendar days unless ``tz`` names a zone for both exports.
+    """
+    return fill_from_archive(current_daily_means(readings, tz),
+                             archive_daily_means(archive, with_counts=False, tz=tz))
 
 
 def filled_lux_extract(filled: DataFrame) -> DataFrame:

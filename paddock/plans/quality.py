@@ -21,12 +21,17 @@ from paddock.sources.tables import Tables
 
 DEFAULT_COUNT_ZONE = "Australia/Sydney"
 
-# Display labels of the long-form observation counts.
+# Display labels of the long-form observation counts: the panel labels, and the short labels.
 OBSERVATION_LABELS = {
     "VWC 1 (Calibrated)": "n_vwc1",
     "VWC 2 (Calibrated)": "n_vwc2",
     "LUX": "n_lux",
 }
+SHORT_OBSERVATION_LABELS = {
+    "VWC1": "n_vwc1",
+    "VWC2": "n_vwc2",
+    "LUX": "n_lux",
+}
 
 
 def _timed(readings: DataFrame) -> DataFrame:
@@ -57,9 +62,13 @@ def daily_observation_counts(readings: DataFrame, tz: str = DEFAULT_COUNT_ZONE,
     )
 
 
-def observation_counts_long(counts: DataFrame) -> DataFrame:
-    """The daily counts with one row per probe, day and labelled variable."""
-    return to_long(counts, ["sensor", "date"], OBSERVATION_LABELS, "variable", "n_obs")
+def observation_counts_long(counts: DataFrame, labels: dict[str, str] = OBSERVATION_LABELS) -> DataFrame:
+    """The daily counts with one row per probe, day and labelled variable.
+
+    ``labels`` maps display label to count column; ``SHORT_OBSERVATION_LABELS``
+    gives the compact per-probe labels.
+    """
+    return to_long(counts, ["sensor", "date"], labels, "variable", "n_obs")
 
 
 def site_local_daily_counts(readings: DataFrame, probes: DataFrame, sites: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.functions.clean import clean_measure, nan_to_null, python_round2, round2_half_even
+from paddock.functions.clean import clean_measure, finite, nan_to_null, python_round2, round2_half_even
 from paddock.functions.physics import saturation_vapour_pressure
 from paddock.functions.time import MICROS_PER_SECOND, floor_to_step, parse_step, utc_date
 from paddock.operators.fill import carry_forward
@@ -40,14 +40,15 @@ MISSINGNESS_COLUMNS = {
 }
 
 
-def station_bins(readings: DataFrame, step: str | int = DAY_SECONDS) -> DataFrame:
+def station_bins(readings: DataFrame, step: str | int = DAY_SECONDS, mask_infinite: bool = False) -> DataFrame:
     """Per station and UTC bin: means of the meteorological variables, summed rain and row count.
 
     NaN and NULL are skipped; ``-9999`` is kept as a value.  Rain is 0 when
-    the bin has no rain value.
+    the bin has no rain value.  With ``mask_infinite`` an infinite bin value
+    (from an infinite reading) becomes NULL after aggregating.
     """
     seconds = parse_step(step)
-    return (
+    bins = (
         readings.where(F.col("ts").isNotNull())
         .groupBy("station_id", floor_to_step("ts", seconds).alias("bin_start"))
         .agg(
@@ -56,6 +57,9 @@ def station_bins(readings: DataFrame, step: str | int = DAY_SECONDS) -> DataFram
             F.count(F.lit(1)).alias("n_readings"),
         )
     )
+    if mask_infinite:
+        bins = bins.withColumns({c: finite(c) for c in (*MEAN_COLUMNS, "rain")})
+    return bins
 
 
 def site_roles(stations: DataFrame) -> DataFrame:

@@ -52,3 +52,14 @@ def test_interpolation_bridges_only_short_gaps(spark):
     assert got[2][:2] == (20.0, True) and got[3][:2] == (30.0, True)
     assert got[5][:2] == (None, False)          # gap of 4 days is not bridged
     assert got[2][2:] == (None, False)          # vwc2 gap of 7 days is not bridged
+
+
+def test_daily_means_in_sydney_days(spark):
+    from tests.compare import utc
+    rows = [("S", utc("2025-03-01 13:30:00"), 10.0, 20.0, 1.0), ("S", utc("2025-03-01 12:30:00"), 30.0, 0.0, 3.0)]
+    df = spark.createDataFrame(rows, "sensor string, ts timestamp, vwc1 double, vwc2 double, lux double")
+    utc_days = {r["date"].day: r["vwc1"] for r in gz.current_daily_means(df).collect()}
+    syd_days = {r["date"].day: r["vwc1"] for r in gz.current_daily_means(df, "Australia/Sydney").collect()}
+    assert utc_days == {1: 20.0}
+    assert syd_days == {2: 10.0, 1: 30.0}
+    assert gz.select_sensors(df, ["S"]).count() == 2 and gz.select_sensors(df, ["s"]).count() == 0

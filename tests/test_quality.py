@@ -57,3 +57,13 @@ def test_observation_counts_follow_sydney_daylight_saving(spark):
     df = spark.createDataFrame(rows, "sensor string, ts timestamp, vwc1 double, vwc2 double, lux double")
     got = {str(r["date"]): tuple(r)[2:] for r in qz.daily_observation_counts(df).collect()}
     assert got == {"2025-04-06": (1, 0, 2, 2), "2025-04-07": (0, 1, 0, 1)}
+
+
+def test_short_labels_and_zero_counting_switch(spark, sf_dir):
+    from paddock.sources.tables import Tables
+    readings = Tables(spark, sf_dir).sensor_readings
+    long = qz.observation_counts_long(qz.daily_observation_counts(readings), qz.SHORT_OBSERVATION_LABELS)
+    assert {r["variable"] for r in long.select("variable").distinct().collect()} == {"VWC1", "VWC2", "LUX"}
+    strict = qz.daily_observation_counts(readings).agg({"n_vwc1": "sum"}).collect()[0][0]
+    loose = qz.daily_observation_counts(readings, zero_is_missing=False).agg({"n_vwc1": "sum"}).collect()[0][0]
+    assert loose > strict
