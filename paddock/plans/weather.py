@@ -141,6 +141,16 @@ def weather_missingness(merged: DataFrame) -> DataFrame:
     )
 
 
+def weather_missingness_by_site(site_merged: DataFrame) -> DataFrame:
+    """Per site: bin count and percent of bins missing each variable of its merged series."""
+    n = F.count(F.lit(1))
+    return site_merged.groupBy("site_id").agg(
+        n.alias("n"),
+        *[(F.lit(100.0) * F.count_if(F.col(c).isNull()) / n).alias(f"pct_missing_{k}")
+          for k, c in MISSINGNESS_COLUMNS.items()],
+    )
+
+
 def weather_missingness_dense(merged: DataFrame, step: str | int = DAY_SECONDS) -> DataFrame:
     """Completeness over every bin of the grid from the first to the last bin.
 
@@ -266,6 +276,10 @@ def weather_missingness_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return weather_missingness(gap_filled_weather_job(spark, base_dir))
 
 
+def weather_missingness_by_site_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weather_missingness_by_site(site_gap_filled_weather_job(spark, base_dir))
+
+
 def weather_missingness_dense_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return weather_missingness_dense(gap_filled_weather_job(spark, base_dir))
 
@@ -434,3 +448,15 @@ a AS (SELECT *, coalesce(vp, rh / 100e0 * es) AS ea FROM e)
 SELECT station_id, date, avg(es) AS es_mean, avg(ea) AS ea_mean, avg(es - ea) AS vpd_mean, max(es - ea) AS vpd_max
 FROM a GROUP BY station_id, date
 """
+
+WEATHER_MISSINGNESS_BY_SITE_SQL = f"""
+SELECT site_id, count(*) AS n,
+       100e0 * count_if(air_temp_c IS NULL) / count(*) AS pct_missing_temp,
+       100e0 * count_if(atmospheric_pressure_kpa IS NULL) / count(*) AS pct_missing_press,
+       100e0 * count_if(relative_humidity_pct IS NULL) / count(*) AS pct_missing_rh,
+       100e0 * count_if(vapor_pressure_kpa IS NULL) / count(*) AS pct_missing_vp,
+       100e0 * count_if(vpd_kpa IS NULL) / count(*) AS pct_missing_vpd,
+       100e0 * count_if(wind_speed_ms IS NULL) / count(*) AS pct_missing_wind,
+       100e0 * count_if(fallen_rain_mm IS NULL) / count(*) AS pct_missing_rain
+FROM ({SITE_GAP_FILLED_WEATHER_SQL}) GROUP BY site_id
+"""

@@ -10,6 +10,7 @@ CASES = [
     (wz.site_gap_filled_weather_job, wz.SITE_GAP_FILLED_WEATHER_SQL),
     (wz.weather_missingness_job, wz.WEATHER_MISSINGNESS_SQL),
     (wz.weather_missingness_dense_job, wz.WEATHER_MISSINGNESS_DENSE_SQL),
+    (wz.weather_missingness_by_site_job, wz.WEATHER_MISSINGNESS_BY_SITE_SQL),
     (wz.forward_filled_weather_job, wz.FORWARD_FILLED_WEATHER_SQL),
     (wz.backup_temperature_regression_fill_job, wz.BACKUP_TEMPERATURE_REGRESSION_FILL_SQL),
     (wz.station_daily_vpd_job, wz.STATION_DAILY_VPD_SQL),
