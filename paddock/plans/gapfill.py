@@ -118,6 +118,11 @@ def fill_from_archive(current: DataFrame, archive: DataFrame) -> DataFrame:
         .join(cur, ["sensor", "date"], "left")
         .join(arc, ["sensor", "date"], "left")
     )
+    return fill_flags(joined)
+
+
+def fill_flags(joined: DataFrame) -> DataFrame:
+    """From ``*_current`` and ``*_archive`` daily means: filled values and what was filled."""
     all_current_missing = F.col("vwc1_current").isNull() & F.col("vwc2_current").isNull() & F.col("lux_current").isNull()
     any_archive = F.col("vwc1_archive").isNotNull() | F.col("vwc2_archive").isNotNull() | F.col("lux_archive").isNotNull()
     cols = {v: F.coalesce(f"{v}_current", f"{v}_archive") for v in VARIABLES}
