@@ -36,6 +36,7 @@ def spark():
         .appName("paddock-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
         .config("spark.sql.adaptive.enabled", "true")
     )
