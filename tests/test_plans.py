@@ -32,3 +32,12 @@ def test_location_filter_reaches_the_scan(spark, small_dir):
     plan = forcing.station_forcing_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(lat), IsNotNull(lon), GreaterThanOrEqual(lat," in plan
     assert "ReadSchema: struct<ts:timestamp,lat:double,lon:double,temp_primary:double" in plan
+
+
+def test_reading_order_window_is_split_by_time_bucket(spark, small_dir):
+    import re
+    from paddock.plans import radiation
+    plan = radiation.srad_per_sensor_job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    windows = re.findall(r"Window \[lag\(ts#\d+.*?\], \[([^\]]*)\]", plan)
+    assert windows, plan
+    assert all("_bucket" in part and "sensor" in part for part in windows), windows
