@@ -74,11 +74,11 @@ def site_filled_lux(filled_lux: DataFrame, probes: DataFrame) -> DataFrame:
     return filled_lux.join(probes.select("sensor", "site_id"), "sensor")
 
 
-def write_daily_et0(et0: DataFrame, path: str) -> None:
+def write_daily_et0(et0: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the daily ET0 table as CSV ordered by date, missing values as ``NA``."""
     from paddock.sources.sinks import write_table_csv
 
-    write_table_csv(et0.orderBy("date"), path)
+    write_table_csv(et0.orderBy("date"), path, mode=mode)
 
 
 # ---------------------------------------------------------------------------

@@ -273,7 +273,7 @@ def merged_probe_readings(readings: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
-def write_gap_fill_outputs(filled: DataFrame, out_dir: str) -> dict[str, str]:
+def write_gap_fill_outputs(filled: DataFrame, out_dir: str, mode: str = "errorifexists") -> dict[str, str]:
     """Write the filled table (ordered by sensor and date), the lux extract and the missingness summary.
 
     The filled table is written once as Parquet and the other two outputs
@@ -288,11 +288,11 @@ def write_gap_fill_outputs(filled: DataFrame, out_dir: str) -> dict[str, str]:
         "lux": os.path.join(out_dir, "filled_lux_extract_csv"),
         "missingness": os.path.join(out_dir, "missingness_by_sensor_csv"),
     }
-    filled.write.mode("overwrite").parquet(paths["table"])
+    filled.write.mode(mode).parquet(paths["table"])
     stored = filled.sparkSession.read.parquet(paths["table"])
-    write_table_csv(stored.orderBy("sensor", "date"), paths["csv"])
-    write_table_csv(filled_lux_extract(stored).orderBy("sensor", "date"), paths["lux"])
-    write_table_csv(missingness_by_sensor(stored).orderBy("sensor"), paths["missingness"])
+    write_table_csv(stored.orderBy("sensor", "date"), paths["csv"], mode=mode)
+    write_table_csv(filled_lux_extract(stored).orderBy("sensor", "date"), paths["lux"], mode=mode)
+    write_table_csv(missingness_by_sensor(stored).orderBy("sensor"), paths["missingness"], mode=mode)
     return paths
 
 

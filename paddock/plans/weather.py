@@ -241,7 +241,7 @@ def station_daily_vpd(readings: DataFrame) -> DataFrame:
     )
 
 
-def write_gap_filled_weather(merged: DataFrame, out_dir: str) -> dict[str, str]:
+def write_gap_filled_weather(merged: DataFrame, out_dir: str, mode: str = "errorifexists") -> dict[str, str]:
     """Write the merged series ordered by time (missing as ``NA``) and its missingness summary."""
     import os
 
@@ -249,8 +249,8 @@ def write_gap_filled_weather(merged: DataFrame, out_dir: str) -> dict[str, str]:
 
     paths = {"series": os.path.join(out_dir, "gap_filled_weather_csv"),
              "missingness": os.path.join(out_dir, "weather_missingness_csv")}
-    write_table_csv(merged.orderBy("datetime_utc"), paths["series"])
-    write_table_csv(weather_missingness(merged), paths["missingness"])
+    write_table_csv(merged.orderBy("datetime_utc"), paths["series"], mode=mode)
+    write_table_csv(weather_missingness(merged), paths["missingness"], mode=mode)
     return paths
 
 

@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def write_table_csv(df: DataFrame, path: str, null_value: str = "NA") -> None:
-    """Write ``df`` as CSV with a header; NULL is written as ``null_value``."""
-    (df.write.mode("overwrite")
+def write_table_csv(df: DataFrame, path: str, null_value: str = "NA", mode: str = "errorifexists") -> None:
+    """Write ``df`` as CSV with a header; NULL is written as ``null_value``.
+
+    An existing output is kept (the write fails) unless ``mode="overwrite"``.
+    """
+    (df.write.mode(mode)
        .option("header", True)
        .option("nullValue", null_value)
        .option("emptyValue", "")
@@ -24,7 +27,7 @@ def _with_csv_headers(df: DataFrame, headers: list[str]) -> DataFrame:
     return df.select(*[F.col(c).alias(h) for c, h in zip(df.columns, headers)])
 
 
-def write_forcing_csv(forcing: DataFrame, path: str) -> None:
+def write_forcing_csv(forcing: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one forcing table in the model's file format.
 
     A leading unnamed column holds the 0-based row index in date order, then
@@ -38,14 +41,14 @@ def write_forcing_csv(forcing: DataFrame, path: str) -> None:
         (F.row_number().over(Window.orderBy("date")) - 1).alias("_index"), *FORCING_COLUMNS
     )
     out = _with_csv_headers(indexed, [""] + FORCING_HEADERS).coalesce(1)
-    (out.write.mode("overwrite")
+    (out.write.mode(mode)
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", "")
         .csv(path))
 
 
-def write_forcing_per_sensor(forcing: DataFrame, path: str) -> None:
+def write_forcing_per_sensor(forcing: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write every probe's forcing table under ``path/sensor=<id>/`` in the model's file format.
 
     Rows are hash-partitioned by probe, so each probe's table is written by
@@ -61,7 +64,7 @@ def write_forcing_per_sensor(forcing: DataFrame, path: str) -> None:
         "sensor", *[F.col(c).alias(h) for c, h in zip(["_index"] + FORCING_COLUMNS, [""] + FORCING_HEADERS)]
     )
     (out.repartition("sensor").sortWithinPartitions("sensor", "Date")
-        .write.mode("overwrite")
+        .write.mode(mode)
         .partitionBy("sensor")
         .option("header", True)
         .option("nullValue", "")

@@ -18,6 +18,7 @@ def _write(path, header, rows, encoding="utf-8"):
 
 
 def test_station_csv_maps_headers_and_coerces_junk(spark):
+    # Logger rows made up for the test, including deliberately broken values.
     d = tempfile.mkdtemp(prefix="paddock-csv-")
     header = ["Time", "Latitude", "Longitude", "Air Temperature Secondary (°C)", "Calculated Fallen Rain (mm)",
               "Vapor Pressure (kPa)", "Wind Speed (m/s)"]
@@ -38,6 +39,7 @@ def test_station_csv_maps_headers_and_coerces_junk(spark):
 
 
 def test_latin1_sensor_export(spark):
+    # A made-up export line in Latin-1.
     d = tempfile.mkdtemp(prefix="paddock-csv-")
     _write(f"{d}/export.csv", ["Sensor", "Time", "TEROS-12-Calibrated VWC 1 (%)", "TEROS-12-Calibrated VWC 2 (%)",
                                "Illuminance (lux)", "Note °"],
@@ -47,6 +49,7 @@ def test_latin1_sensor_export(spark):
 
 
 def test_directory_scan_groups_files_by_header(spark):
+    # Made-up probe files: two layouts, one file with a corrupted time, one non-probe file.
     d = tempfile.mkdtemp(prefix="paddock-csv-")
     _write(f"{d}/WS-a.csv", ["Timestamp", "Soil Moisture 1 (VWC)", "Soil Moisture 2 (VWC)"],
            [["2025-01-01 00:00:00", "12.5", "20"], ["2025-01-01 01:00:00", "0", "100"]])
@@ -91,3 +94,13 @@ def test_per_sensor_forcing_files_and_na_csv(spark):
     write_table_csv(df, f"{d}/table")
     text = "".join(open(p).read() for p in sorted(glob.glob(f"{d}/table/part-*.csv")))
     assert "S2,2025-01-01,NA" in text
+
+
+def test_writers_keep_existing_output_unless_asked(spark):
+    import pytest
+    d = tempfile.mkdtemp(prefix="paddock-out-")
+    df = spark.createDataFrame([(1, None)], "a int, b double")
+    write_table_csv(df, f"{d}/t")
+    with pytest.raises(Exception):
+        write_table_csv(df, f"{d}/t")
+    write_table_csv(df, f"{d}/t", mode="overwrite")
