@@ -7,7 +7,7 @@ words, where the nodes with more than one suffix are the repeats; runs of them m
 
 Of any 20 words in a row the six with the lowest hash stand for the rest at the first level, the same ones
 wherever the passage stands, so that about one suffix in eight has to be looked at. Prefixes are compared by
-hashes, of 128 bits at the deep level. Each batch of texts settles its own repeats and sends every prefix on
+hashes, of 128 bits at the deep level. Of texts that are equal as a whole only the first enters. Each batch of texts settles its own repeats and sends every prefix on
 once, so a passage that is everywhere is no heavier than others.
 """
 
@@ -46,7 +46,7 @@ def _spread(n: int) -> np.ndarray:
 
 
 def _first_level(passage: int) -> Callable:
-    """Each text's standing prefixes, once; ``sure`` where this batch has the prefix again."""
+    """Each text's standing prefixes, once: as ``key``, or as ``prefix`` where this batch has it again."""
 
     def level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,75 +80,118 @@ def _first_level(passage: int) -> Callable:
             take = np.concatenate([np.flatnonzero(sure), start])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(key), batch.column(0).take(pa.array(row[take])), batch.column(1).take(pa.array(row[take])),
-                 pa.array(prefix[take].view(np.int64)), pa.array(np.arange(len(take)) < sure.sum())],
-                ["key", "doc_id", "version", "prefix", "sure"])
+                 pa.array(np.where(np.arange(len(take)) < sure.sum(), prefix[take].view(np.int64), 0))],
+                ["key", "doc_id", "version", "prefix"])
 
     return level
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table, first in by_group(batches, 1):
-        size = np.diff(first)
-        keep = np.repeat(size > 1, size) | table["sure"].to_numpy()
-        yield from table.filter(pa.array(keep)).select(["doc_id", "version", "prefix"]).to_batches()
+        size, sure = np.diff(first), table["prefix"].to_numpy() != 0
+        prefix = np.where(sure, table["prefix"].to_numpy(), table["key"].to_numpy())
+        kept = table.select(["doc_id", "version"]).append_column("prefix", pa.array(prefix))
+        yield from kept.filter(pa.array(np.repeat(size > 1, size) | sure)).to_batches()
+
+
+def _runs(row: np.ndarray, start: np.ndarray, *same: np.ndarray) -> np.ndarray:
+    """Where runs of consecutive passages of one row begin, and the end; also cut where ``same`` changes."""
+    if not len(row):
+        return np.zeros(1, np.int64)
+    cut = (row[1:] != row[:-1]) | (start[1:] != start[:-1] + 1)
+    for values in same:
+        cut |= values[1:] != values[:-1]
+    return np.concatenate([[0], np.flatnonzero(cut) + 1, [len(row)]])
+
+
+def _later_ones(rank: np.ndarray, start: np.ndarray, *passage: np.ndarray) -> np.ndarray:
+    """Which passages also start earlier, by document (``rank``) and word; ``passage`` tells them apart."""
+    order = np.lexsort((start, rank, *passage))
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    for values in passage:
+        new[1:] |= values[order][1:] != values[order][:-1]
+    head = order[np.flatnonzero(new)[np.cumsum(new) - 1]]
+    result = np.zeros(len(order), bool)
+    result[order] = (rank[order] != rank[head]) | (start[order] != start[head])
+    return result
+
+
+def _ranks(ids: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.unique(ids.to_numpy(zero_copy_only=False) if isinstance(ids, pa.Array) else ids.to_numpy(), return_inverse=True)[1]
 
 
 def _second_level(passage: int) -> Callable:
-    """Passages with a shared prefix: the first of its kind in the batch, and runs of later ones (``sure``)."""
+    """Passages below shared prefixes.
+
+    Consecutive ones below one prefix make up a row: their hashes, and where the first starts. Those that
+    this batch has earlier are settled; runs of them become rows with ``stop`` instead.
+    """
 
     def level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = []
+            nothing = np.zeros(0, np.int64)
+            parts, copies = [(nothing.view(np.uint64), nothing.view(np.uint64), nothing, nothing)], [(nothing, nothing)]
             for row, texts in text_blocks(batch.column(2)):
-                shared = batch.column(3).slice(row, len(texts)).flatten().to_numpy(zero_copy_only=False)
+                lists = batch.column(3).slice(row, len(texts))
+                shared = lists.flatten().to_numpy(zero_copy_only=False)
                 words = Words.of(texts)
                 if not len(shared) or words.first[-1] < passage:
                     continue
                 hashes = words.hashes()
                 prefixes, lowest = _prefixes(hashes, whole_windows(words.first, passage), passage)
-                shared = np.unique(shared).view(np.uint64)
-                shared.sort()
+                owner = np.repeat(np.arange(len(texts)), np.diff(lists.offsets.to_numpy()))[-len(shared):]
+                copy = np.zeros(len(texts), bool)
+                copy[owner[shared == 0]] = True
+                copy &= words.counts >= passage
+                copies.append((np.flatnonzero(copy) + row, words.counts[copy] - passage + 1))
+                shared = np.sort(np.unique(shared).view(np.uint64))
                 at = np.minimum(np.searchsorted(shared, prefixes), len(shared) - 1)
                 marked = np.where(shared[at] == prefixes, prefixes, np.uint64(2**64 - 1))
                 start = np.flatnonzero((_sliding(np.minimum, marked, passage - PREFIX + 1) == lowest) & (lowest > 0))
                 text = np.searchsorted(words.first, start, "right") - 1
-                parts.append((window_hashes(hashes, passage)[start], window_hashes(hashes, passage, 0x9FB21C651E98DF25)[start],
-                              text + row, start - words.first[text]))
-            if not parts:
-                continue
-            a, b, row, start = map(np.concatenate, zip(*parts))
-            ids = np.unique(batch.column(0).to_numpy(zero_copy_only=False), return_inverse=True)[1]
-            order = np.lexsort((start, ids[row], b, a))
-            a, b, row, start = a[order], b[order], row[order], start[order]
-            new = np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]))[:len(a)]
-            head = np.flatnonzero(new)[np.cumsum(new) - 1]
-            later = (ids[row] != ids[row[head]]) | (start != start[head])
-            repeated = np.flatnonzero(later)
-            order = np.lexsort((start[repeated], row[repeated]))
-            r, s = row[repeated][order], start[repeated][order]
-            cut = np.flatnonzero(np.append(True, (r[1:] != r[:-1]) | (s[1:] != s[:-1] + 1)))[:len(r)]
-            stop = s[np.append(cut[1:], len(r)) - 1] + 1 if len(r) else s
-            alone = np.flatnonzero(~later)
-            rows = np.concatenate([row[alone], r[cut]])
-            n = len(cut)
+                start, text = start[~copy[text]], text[~copy[text]]
+                parts.append((lowest[start], window_hashes(hashes, passage)[start], text + row, start - words.first[text]))
+            prefix, window, row, start = map(np.concatenate, zip(*parts))
+            later = _later_ones(_ranks(batch.column(0))[row], start, window, prefix)
+            known = _runs(row[later], start[later])
+            one = _runs(row[~later], start[~later], prefix[~later])
+            copied, stop = map(np.concatenate, zip(*copies))
+            rows = np.concatenate([row[~later][one[:-1]], row[later][known[:-1]], copied])
+            settled = len(rows) - len(one) + 1
+            offsets = np.concatenate([one, np.full(settled, one[-1])])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([a[alone].view(np.int64), _spread(n)])),
-                 pa.array(np.concatenate([b[alone].view(np.int64), np.zeros(n, np.int64)])),
-                 batch.column(0).take(pa.array(rows)), pa.array(np.concatenate([start[alone], s[cut]]).astype(np.int32)),
-                 pa.array(np.concatenate([start[alone] + 1, stop]).astype(np.int32)),
-                 batch.column(1).take(pa.array(rows)), pa.array(np.arange(len(rows)) >= len(alone))],
-                ["a", "b", "doc_id", "start", "stop", "version", "sure"])
+                [pa.array(np.concatenate([prefix[~later][one[:-1]].view(np.int64), _spread(settled)])),
+                 batch.column(0).take(pa.array(rows)), batch.column(1).take(pa.array(rows)),
+                 pa.array(np.concatenate([start[~later][one[:-1]], start[later][known[:-1]], np.zeros_like(copied)]), pa.int32()),
+                 pa.array(np.concatenate([np.zeros(len(one) - 1, np.int64), start[later][known[1:] - 1] + 1 if len(known) > 1
+                                          else nothing, stop]), pa.int32()),
+                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(window[~later].view(np.int64)))],
+                ["key", "doc_id", "version", "start", "stop", "windows"])
 
     return level
 
 
 def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All passages but the first of each kind; rows come in the order of the documents."""
-    for table, first in by_group(batches, 2):
-        head = np.repeat(first[:-1], np.diff(first))
-        ids, start = table["doc_id"].to_numpy(), table["start"].to_numpy()
-        keep = table["sure"].to_numpy() | (ids != ids[head]) | (start != start[head])
-        yield from table.filter(pa.array(keep)).select(["doc_id", "version", "start", "stop"]).to_batches()
+    """Runs of passages that are not the first of their kind below a prefix, and all settled ones."""
+    for table, first in by_group(batches, 1):
+        table = table.combine_chunks()
+        lists = table["windows"].chunk(0)
+        counts = np.diff(lists.offsets.to_numpy())
+        row = np.repeat(np.arange(len(table)), counts)
+        start = table["start"].to_numpy()[row] + np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+        prefix = np.repeat(np.arange(len(first) - 1), np.diff(first))[row]
+        later = _later_ones(_ranks(table["doc_id"])[row], start, lists.flatten().to_numpy(), prefix)
+        row, start = row[later], start[later]
+        runs = _runs(row, start)
+        settled = np.flatnonzero(table["stop"].to_numpy())
+        rows = pa.array(np.concatenate([row[runs[:-1]], settled]))
+        ends = start[runs[1:] - 1] + 1 if len(row) else start
+        yield pa.RecordBatch.from_arrays(
+            [table["doc_id"].chunk(0).take(rows), table["version"].chunk(0).take(rows),
+             pa.array(np.concatenate([start[runs[:-1]], table["start"].to_numpy()[settled]]), pa.int32()),
+             pa.array(np.concatenate([ends, table["stop"].to_numpy()[settled]]), pa.int32())],
+            ["doc_id", "version", "start", "stop"])
 
 
 def _without(passage: int) -> Callable:
@@ -199,24 +242,30 @@ def remove_repeats(documents: DataFrame, passage: int = PASSAGE) -> DataFrame:
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     id_type = documents.schema["doc_id"].dataType.simpleString()
     names = [c for c in documents.columns if c not in ("doc_id", "text", "n_words", "n_removed")]
-    keyed = documents.select("doc_id", F.xxhash64("text").alias("version"), "text",
+    version = F.xxhash64("text").bitwiseAND(0xFFFF).cast("int")  # tells texts apart that repeat an id
+    keyed = documents.select("doc_id", version.alias("version"), "text",
                              F.struct(F.lit(0).alias("_"), *names).alias("others"))
     # Two joins below meet the same texts with the same columns, so that they are dealt out once.
     texts = keyed.repartition(parts, "doc_id", "version")
+    named = keyed.where("doc_id IS NOT NULL")
 
-    def grouped(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.repartition(parts, keys[0]).sortWithinPartitions(*keys)
+    def grouped(rows: DataFrame) -> DataFrame:
+        return rows.repartition(parts, "key").sortWithinPartitions("key")
 
     def listed(rows: DataFrame, name: str, value: str | Column) -> DataFrame:
         return rows.groupBy("doc_id", "version").agg(F.collect_list(value).alias(name))
 
-    owner = f"doc_id {id_type}, version long"
-    prefixes = keyed.where("doc_id IS NOT NULL").select("doc_id", "version", "text").mapInArrow(_first_level(passage), f"key long, {owner}, prefix long, sure boolean")
-    shared = grouped(prefixes, "key").mapInArrow(_shared, f"{owner}, prefix long")
+    owner = f"doc_id {id_type}, version int"
+    whole = named.select("doc_id", "version", F.xxhash64("text").alias("a"), F.hash("text").alias("b"))
+    firsts = whole.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    # Prefix 0, which no words have, marks a text that an earlier document has as a whole.
+    copies = whole.join(firsts, ["a", "b"]).where("doc_id > first").select("doc_id", "version", F.lit(0).cast("long").alias("prefix"))
+    prefixes = named.select("doc_id", "version", "text").mapInArrow(_first_level(passage), f"key long, {owner}, prefix long")
+    shared = grouped(prefixes).mapInArrow(_shared, f"{owner}, prefix long").unionByName(copies)
     followed = texts.join(listed(shared, "shared", "prefix"), ["doc_id", "version"], "left").select(
         "doc_id", "version", "text", "shared", "others").mapInArrow(
-        _second_level(passage), f"a long, b long, doc_id {id_type}, start int, stop int, version long, sure boolean")
-    later = grouped(followed, "a", "b", "doc_id", "start").mapInArrow(_later, f"{owner}, start int, stop int")
+        _second_level(passage), f"key long, {owner}, start int, stop int, windows array<long>")
+    later = grouped(followed).mapInArrow(_later, f"{owner}, start int, stop int")
     spans = listed(later, "spans", F.struct("start", "stop"))
     others = keyed.schema["others"].dataType.simpleString()
     return texts.join(spans, ["doc_id", "version"], "left").select("doc_id", "text", "spans", "others").mapInArrow(
