@@ -27,7 +27,7 @@ def carry_forward(df: DataFrame, time_col: str, columns: list[str], step_seconds
     """
     keys = keys or []
     step = int(step_seconds) * MICROS_PER_SECOND
-    offsets = F.explode(F.sequence(F.lit(1), F.lit(int(max_steps)))).alias("_k")
+    offsets = F.explode(F.slice(F.sequence(F.lit(1), F.lit(max(int(max_steps), 1))), 1, max(int(max_steps), 0))).alias("_k")
     offers = (
         df.select(*keys, time_col, *columns, offsets)
         .withColumn(

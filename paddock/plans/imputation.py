@@ -54,12 +54,14 @@ def neighbour_soil_moisture_imputation(daily: DataFrame, probes: DataFrame, min_
     )
     fits = fit_rows.groupBy("sensor").agg(
         F.regr_count("vwc", "neighbour_mean").alias("n_fit_days"),
-        F.var_pop("neighbour_mean").alias("_var"),
+        F.var_pop("neighbour_mean").alias("_var"), F.avg("neighbour_mean").alias("_mean"),
         F.regr_slope("vwc", "neighbour_mean").alias("_b"),
         F.regr_intercept("vwc", "neighbour_mean").alias("_a"),
         F.regr_r2("vwc", "neighbour_mean").alias("_r2"),
     )
-    usable = (F.col("n_fit_days") >= min_fit_days) & (F.col("_var") > 0)
+    # Neighbours that never vary give no line; summing them leaves a variance of rounding noise.
+    varies = F.col("_var") > 1e-12 * (1 + F.col("_mean") * F.col("_mean"))
+    usable = (F.col("n_fit_days") >= min_fit_days) & varies
     fits = fits.select(
         "sensor", "n_fit_days",
         F.when(usable, F.col("_b")).alias("slope"),

@@ -74,11 +74,16 @@ def observation_counts_long(counts: DataFrame, labels: dict[str, str] = OBSERVAT
 def site_local_daily_counts(readings: DataFrame, probes: DataFrame, sites: DataFrame) -> DataFrame:
     """Daily observation counts per probe on the calendar of its own site's time zone."""
     zones = probes.select("sensor", "site_id").join(sites.select("site_id", "timezone"), "site_id")
+    # Zones differ by whole quarters of an hour, so counts per quarter can wait for their date.  That
+    # spreads a fast-reporting probe before the join brings its rows together.
+    seconds = F.unix_seconds("ts")
+    quarters = _timed(readings).groupBy(
+        "sensor", F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(900))).alias("_quarter")).agg(*_count_aggs())
+    counts = [c for c in quarters.columns if c not in ("sensor", "_quarter")]
     return (
-        _timed(readings)
-        .join(zones, "sensor")
-        .groupBy("sensor", "site_id", local_date("ts", F.col("timezone")).alias("date"))
-        .agg(*_count_aggs())
+        quarters.join(zones, "sensor")
+        .groupBy("sensor", "site_id", local_date("_quarter", F.col("timezone")).alias("date"))
+        .agg(*[F.sum(c).alias(c) for c in counts])
     )
 
 

@@ -70,12 +70,15 @@ def site_roles(stations: DataFrame) -> DataFrame:
 
 
 def site_at(stations: DataFrame, lat: float, lon: float) -> DataFrame:
-    """Stations of the site whose main station's surveyed position rounds to ``(lat, lon)``."""
+    """Stations of the site whose main station's surveyed position rounds to ``(lat, lon)``.
+
+    Where several farms' main stations round to it, the one with the smallest ``site_id`` counts.
+    """
     target = stations.where(
         (F.col("role") == F.lit("main"))
         & (round2_half_even("lat") == F.lit(python_round2(lat)))
         & (round2_half_even("lon") == F.lit(python_round2(lon)))
-    ).select("site_id")
+    ).agg(F.min("site_id").alias("site_id"))
     return stations.join(target, "site_id", "left_semi")
 
 
@@ -125,9 +128,20 @@ def site_gap_filled_weather(readings: DataFrame, stations: DataFrame,
 
 
 def gap_filled_weather(readings: DataFrame, stations: DataFrame, step: str | int = DAY_SECONDS,
-                       lat: float = -35.12, lon: float = 149.02) -> DataFrame:
-    """One merged weather series for the site whose main station stands at ``(lat, lon)``."""
-    merged = _merge_bins(readings, site_roles(site_at(stations, lat, lon)), parse_step(step))
+                       lat: float = -35.12, lon: float = 149.02,
+                       main: str | None = None, backup: str | None = None) -> DataFrame:
+    """One merged weather series, one row per bin.
+
+    ``main`` and ``backup`` name the two stations by ``station_id``; without ``main`` they are those
+    of the site whose main station stands at ``(lat, lon)``.
+    """
+    if main is None:
+        roles = site_roles(site_at(stations, lat, lon))
+    else:
+        is_main = F.col("station_id") == F.lit(main)
+        roles = stations.where(is_main | F.col("station_id").eqNullSafe(F.lit(backup))).select(
+            "station_id", F.lit(0).cast("long").alias("site_id"), F.when(is_main, "main").otherwise("backup").alias("role"))
+    merged = _merge_bins(readings, roles, parse_step(step))
     return merged.select(*MERGED_COLUMNS)
 
 
@@ -136,7 +150,7 @@ def weather_missingness(merged: DataFrame) -> DataFrame:
     n = F.count(F.lit(1))
     return merged.agg(
         n.alias("n"),
-        *[(F.lit(100.0) * F.count_if(F.col(c).isNull()) / n).alias(f"pct_missing_{k}")
+        *[F.try_divide(F.lit(100.0) * F.count_if(F.col(c).isNull()), n).alias(f"pct_missing_{k}")
           for k, c in MISSINGNESS_COLUMNS.items()],
     )
 
@@ -161,12 +175,12 @@ def weather_missingness_dense(merged: DataFrame, step: str | int = DAY_SECONDS)
     first, last = F.min("datetime_utc"), F.max("datetime_utc")
     n_grid = ((F.unix_micros(last) - F.unix_micros(first)) / F.lit(step_us)).cast("long") + F.lit(1)
     aggs = merged.agg(
-        n_grid.alias("n"), F.count(F.lit(1)).alias("_present"),
+        F.coalesce(n_grid, F.lit(0)).alias("n"), F.count(F.lit(1)).alias("_present"),
         *[F.count_if(F.col(c).isNull()).alias(f"_null_{k}") for k, c in MISSINGNESS_COLUMNS.items()],
     )
     return aggs.select(
         "n",
-        *[(F.lit(100.0) * (F.col("n") - F.col("_present") + F.col(f"_null_{k}")) / F.col("n"))
+        *[F.try_divide(F.lit(100.0) * (F.col("n") - F.col("_present") + F.col(f"_null_{k}")), F.col("n"))
           .alias(f"pct_missing_{k}") for k in MISSINGNESS_COLUMNS],
     )
 
@@ -353,7 +367,7 @@ WITH {_SITE_MERGE_SQL}
 SELECT datetime_utc, air_temp_c, atmospheric_pressure_kpa, relative_humidity_pct, vapor_pressure_kpa,
        wind_speed_ms, fallen_rain_mm, es_kpa, es_kpa - vapor_pressure_kpa AS vpd_kpa
 FROM v
-WHERE site_id IN (SELECT site_id FROM weather_stations WHERE role = 'main'
+WHERE site_id = (SELECT min(site_id) FROM weather_stations WHERE role = 'main'
                   AND round_even(lat * 100, 0) / 100 = -35.12e0 AND round_even(lon * 100, 0) / 100 = 149.02e0)
 """
 

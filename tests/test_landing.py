@@ -52,3 +52,37 @@ def test_gap_fill_and_weather_writers(spark, sf_dir):
                    for f in sorted(os.listdir(wpaths["series"])) if f.endswith(".csv"))
     lines = text.splitlines()
     assert lines[0].startswith("datetime_utc,air_temp_c")
+
+
+def test_landing_in_two_parts_equals_landing_at_once(spark, small_dir):
+    t = Tables(spark, small_dir)
+    out = tempfile.mkdtemp(prefix="paddock-parts-")
+    middle = t.sensor_readings.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    parts = [t.sensor_readings.where(F.col("received_at") <= middle), t.sensor_readings.where(F.col("received_at") > middle)]
+
+    def land(readings, name):
+        return iz.write_landed(iz.ingest_sensor_export(readings, t.soil_probes),
+                               iz.sensor_export_quarantine(readings, t.soil_probes), out, name)
+
+    whole, split = land(t.sensor_readings, "whole"), [land(p, "split") for p in parts][-1]
+    columns = [c for c in spark.read.parquet(whole["clean"]).columns if c != "n_copies"]
+
+    def rows(paths):
+        return [sorted(map(str, spark.read.parquet(paths["clean"]).select(columns).collect())),
+                sorted(map(str, spark.read.parquet(paths["quarantine"]).collect()))]
+
+    assert rows(split) == rows(whole)
+    land(parts[0], "split")
+    assert rows(split) == rows(whole)
+
+
+def test_late_station_rows_join_those_landed_before(spark, small_dir):
+    t = Tables(spark, small_dir)
+    out = tempfile.mkdtemp(prefix="paddock-late-")
+    clean = iz.ingest_station_readings(t.station_readings, t.weather_stations)
+    bad = iz.station_readings_quarantine(t.station_readings, t.weather_stations)
+    for part in (0, 1):
+        paths = iz.write_landed(clean.where(F.col("record_no") % 2 == part), bad, out, "stations",
+                                keys=("station_id", "record_no"), order=("received_at",))
+    assert spark.read.parquet(paths["clean"]).count() == clean.count()
+    assert spark.read.parquet(paths["quarantine"]).count() == bad.count()

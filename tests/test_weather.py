@@ -48,3 +48,10 @@ def test_outage_runs_hand_case(spark):
     df = spark.createDataFrame(rows, "station_id string, ts timestamp")
     got = sorted((r["station_id"], r["gap_start"].day, r["gap_end"].day, r["n_days"]) for r in sz.station_outage_runs(df).collect())
     assert got == [("A", 2, 3, 2), ("A", 6, 6, 1)]
+
+
+def test_series_without_bins_has_no_percentages(spark):
+    empty = spark.createDataFrame([], "datetime_utc timestamp, " + ", ".join(
+        f"{c} double" for c in wz.MISSINGNESS_COLUMNS.values()))
+    for report in (wz.weather_missingness(empty), wz.weather_missingness_dense(empty)):
+        assert report.first().asDict() == {"n": 0} | {f"pct_missing_{k}": None for k in wz.MISSINGNESS_COLUMNS}
