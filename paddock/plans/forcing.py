@@ -28,6 +28,9 @@ from paddock.functions.clean import (
 )
 from paddock.functions.physics import runoff, soil_water_mm
 from paddock.functions.time import utc_date
+from paddock.session import new_shared_folder
+from paddock.sources.csv import scan_forcing_per_sensor
+from paddock.sources.sinks import write_forcing_per_sensor
 from paddock.sources.tables import Tables
 
 DEFAULT_LAT = -35.12
@@ -265,17 +268,14 @@ def forcing_per_sensor(station_daily: DataFrame, soil_daily: DataFrame,
     days the probe reported but the station did not are lost.  Gain is
     against the previous station day of that probe.
 
-    Rows per probe are built as a date spine over the station's span (one
-    scalar subquery, evaluated once, returns the span's days) joined to the
-    station days on ``date``; the station table is daily-sized, so Spark
-    broadcasts it when its measured size allows.
+    The station days, one row per date, come from one scalar subquery and
+    are laid out for every probe in place, so the rows of all probes meet
+    only their own soil moisture in a join.
     """
     weather = station_daily.drop("soil_moisture", "runoff")
-    span_days = weather.agg(F.sequence(F.min("date"), F.max("date"))).scalar()
-    spine = live_sensors(soil_daily).select("sensor", F.explode(span_days).alias("date"))
-    rows = (
-        spine.join(weather, "date", "inner")
-        .join(soil_daily.select("sensor", "date", "soil_moisture"), ["sensor", "date"], "left")
+    days = weather.agg(F.collect_list(F.struct(*weather.columns))).scalar()
+    rows = live_sensors(soil_daily).select("sensor", F.inline(days)).join(
+        soil_daily.select("sensor", "date", "soil_moisture"), ["sensor", "date"], "left"
     )
     out = _with_gain_and_runoff(rows, consecutive_days_only)
     return out if keep_gain else forcing_layout(out, ["sensor"])
@@ -375,6 +375,16 @@ def forcing_per_sensor_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return forcing_per_sensor(station, soil)
 
 
+def site_forcing_csv_export_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every live probe's forcing table as CSV and return what the files hold.
+
+    An earlier export in ``out_dir`` is replaced; by default the files go to a new shared folder.
+    """
+    path = out_dir or new_shared_folder(spark, "forcing-export")
+    write_forcing_per_sensor(forcing_per_sensor_job(spark, base_dir), path, mode="overwrite")
+    return scan_forcing_per_sensor(spark, path)
+
+
 def runoff_consecutive_days_job(spark: SparkSession, base_dir: str) -> DataFrame:
     station, soil = _forcing_inputs(spark, base_dir)
     return forcing_per_sensor(station, soil, consecutive_days_only=True, keep_gain=True).select(
@@ -492,6 +502,11 @@ SELECT sensor, date, precipitation,
 FROM g
 """
 
+SITE_FORCING_CSV_EXPORT_SQL = f"""
+SELECT sensor, row_number() OVER (PARTITION BY sensor ORDER BY date) - 1 AS row_no, * EXCLUDE (sensor)
+FROM ({FORCING_PER_SENSOR_SQL})
+"""
+
 RUNOFF_CONSECUTIVE_DAYS_SQL = _FORCING_ROWS_SQL + """
 , c AS (SELECT *, CASE WHEN step = 1 THEN gain END AS gain1 FROM g)
 SELECT sensor, date, precipitation, soil_moisture, gain1 AS gain,

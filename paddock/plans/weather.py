@@ -7,15 +7,16 @@ backup; temperature prefers the main primary thermometer, then the main
 secondary, then the backup secondary.  Rain is never added across stations:
 it is the main station's whenever the main has rows in the bin.
 
-Plan shape: readings meet the station registry in a join that AQE turns
-into a broadcast when the registry is small, then a single aggregate keyed
-by ``(site_id, bin)`` computes both stations' means side by side with
-conditional aggregates.  No full outer join of two resampled tables is
-needed, so the raw readings are shuffled once.
+Plan shape: readings are first reduced to sums and counts per station and
+bin; only these meet the station registry, however large it is.  A single
+aggregate keyed by ``(site_id, bin)`` then computes both stations' means
+side by side, so no two resampled tables are joined.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,27 +83,33 @@ def site_at(stations: DataFrame, lat: float, lon: float) -> DataFrame:
     return stations.join(target, "site_id", "left_semi")
 
 
-def _merge_bins(readings: DataFrame, roles: DataFrame, seconds: int) -> DataFrame:
-    tagged = (
-        readings.where(F.col("ts").isNotNull())
-        .join(roles, "station_id")
-        .withColumn("_main", F.col("role") == F.lit("main"))
-    )
+def _station_sums(readings: DataFrame, roles: DataFrame, seconds: int, columns: tuple[str, ...],
+                  clean: Callable[[str], Column]) -> DataFrame:
+    """Sum and number of the clean values per station and bin, with the station's site and role."""
+    sums = readings.where(F.col("ts").isNotNull()).groupBy(
+        "station_id", floor_to_step("ts", seconds).alias("bin_start")
+    ).agg(*[f(clean(c)).alias(f"{name}_{c}") for c in columns for name, f in (("sum", F.sum), ("n", F.count))])
+    return sums.join(roles, "station_id")
 
-    def mean(c: str, main: bool) -> Column:
-        return F.avg(F.when(F.col("_main") == F.lit(main), nan_to_null(c)))
 
-    def rain(main: bool) -> Column:
-        return F.when(
-            F.count_if(F.col("_main") == F.lit(main)) > 0,
-            F.coalesce(F.sum(F.when(F.col("_main") == F.lit(main), nan_to_null("rain"))), F.lit(0.0)),
-        )
+def _role_mean(c: str, role: str) -> Column:
+    """Mean over the readings of a site's stations of one role, from ``_station_sums``."""
+    of_role = F.col("role") == F.lit(role)
+    return F.try_divide(F.sum(F.when(of_role, F.col(f"sum_{c}"))), F.sum(F.when(of_role, F.col(f"n_{c}"))))
+
 
-    binned = tagged.groupBy("site_id", floor_to_step("ts", seconds).alias("datetime_utc")).agg(
-        *[mean(c, True).alias(f"m_{c}") for c in MEAN_COLUMNS],
-        *[mean(c, False).alias(f"b_{c}") for c in MEAN_COLUMNS],
-        rain(True).alias("m_rain"), rain(False).alias("b_rain"),
+def _merge_bins(readings: DataFrame, roles: DataFrame, seconds: int, mask_infinite: bool = False) -> DataFrame:
+    def rain(role: str) -> Column:
+        of_role = F.col("role") == F.lit(role)
+        return F.when(F.count_if(of_role) > 0, F.coalesce(F.sum(F.when(of_role, F.col("sum_rain"))), F.lit(0.0)))
+
+    mask = finite if mask_infinite else F.col
+    sums = _station_sums(readings, roles, seconds, (*MEAN_COLUMNS, "rain"), nan_to_null)
+    binned = sums.groupBy("site_id", F.col("bin_start").alias("datetime_utc")).agg(
+        *[_role_mean(c, role).alias(f"{role[0]}_{c}") for role in ("main", "backup") for c in MEAN_COLUMNS],
+        rain("main").alias("m_rain"), rain("backup").alias("b_rain"),
     )
+    binned = binned.withColumns({c: mask(c) for c in binned.columns if c.startswith(("m_", "b_"))})
     merged = binned.select(
         "site_id", "datetime_utc",
         F.coalesce("m_temp_primary", "m_temp_secondary", "b_temp_secondary").alias("air_temp_c"),
@@ -121,19 +128,21 @@ def _merge_bins(readings: DataFrame, roles: DataFrame, seconds: int) -> DataFram
 
 
 def site_gap_filled_weather(readings: DataFrame, stations: DataFrame,
-                            step: str | int = DAY_SECONDS) -> DataFrame:
+                            step: str | int = DAY_SECONDS, mask_infinite: bool = False) -> DataFrame:
     """The main-plus-backup merge for every site with a main station, keyed by ``site_id``."""
-    merged = _merge_bins(readings, site_roles(stations), parse_step(step))
+    merged = _merge_bins(readings, site_roles(stations), parse_step(step), mask_infinite)
     return merged.select("site_id", *MERGED_COLUMNS)
 
 
 def gap_filled_weather(readings: DataFrame, stations: DataFrame, step: str | int = DAY_SECONDS,
                        lat: float = -35.12, lon: float = 149.02,
-                       main: str | None = None, backup: str | None = None) -> DataFrame:
+                       main: str | None = None, backup: str | None = None,
+                       mask_infinite: bool = False) -> DataFrame:
     """One merged weather series, one row per bin.
 
     ``main`` and ``backup`` name the two stations by ``station_id``; without ``main`` they are those
-    of the site whose main station stands at ``(lat, lon)``.
+    of the site whose main station stands at ``(lat, lon)``.  With ``mask_infinite`` a station's
+    infinite bin value counts as missing, so the other station can fill it.
     """
     if main is None:
         roles = site_roles(site_at(stations, lat, lon))
@@ -141,7 +150,7 @@ def gap_filled_weather(readings: DataFrame, stations: DataFrame, step: str | int
         is_main = F.col("station_id") == F.lit(main)
         roles = stations.where(is_main | F.col("station_id").eqNullSafe(F.lit(backup))).select(
             "station_id", F.lit(0).cast("long").alias("site_id"), F.when(is_main, "main").otherwise("backup").alias("role"))
-    merged = _merge_bins(readings, roles, parse_step(step))
+    merged = _merge_bins(readings, roles, parse_step(step), mask_infinite)
     return merged.select(*MERGED_COLUMNS)
 
 
@@ -200,18 +209,10 @@ def backup_temperature_regression_fill(readings: DataFrame, stations: DataFrame)
     such hours or no spread in the backup temperature).
     """
     roles = stations.where(F.col("role").isin("main", "backup")).select("station_id", "site_id", "role")
-    tagged = (
-        readings.where(F.col("ts").isNotNull())
-        .join(roles, "station_id")
-        .withColumn("_main", F.col("role") == F.lit("main"))
-    )
-
-    def mean(c: str, main: bool) -> Column:
-        return F.avg(F.when(F.col("_main") == F.lit(main), clean_measure(c)))
-
-    hourly = tagged.groupBy("site_id", floor_to_step("ts", HOUR_SECONDS).alias("bin_start")).agg(
-        F.coalesce(mean("temp_primary", True), mean("temp_secondary", True)).alias("main_temp"),
-        mean("temp_secondary", False).alias("backup_temp"),
+    sums = _station_sums(readings, roles, HOUR_SECONDS, ("temp_primary", "temp_secondary"), clean_measure)
+    hourly = sums.groupBy("site_id", "bin_start").agg(
+        F.coalesce(_role_mean("temp_primary", "main"), _role_mean("temp_secondary", "main")).alias("main_temp"),
+        _role_mean("temp_secondary", "backup").alias("backup_temp"),
     )
     both = hourly.where(F.col("main_temp").isNotNull() & F.col("backup_temp").isNotNull())
     fits = both.groupBy("site_id").agg(

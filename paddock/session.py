@@ -17,6 +17,7 @@ session builder or applied with ``apply_conf``:
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +52,10 @@ def apply_conf(spark: SparkSession, conf: dict[str, str]) -> None:
         spark.conf.set(key, value)
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder named by the session, if any."""
-    return spark.sparkContext.getCheckpointDir()
+def new_shared_folder(spark: SparkSession, name: str) -> str:
+    """An unused path in the folder that ``spark.checkpoint.dir`` names, else in the warehouse.
+
+    All machines of a cluster share both.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"

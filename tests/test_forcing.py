@@ -19,3 +19,10 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf_dir, duck, job, sql):
     assert_same_rows(job(spark, sf_dir), duck, sql)
+
+
+def test_csv_export_reads_back_and_replaces_an_earlier_one(spark, small_dir, tmp_path):
+    from tests.conftest import duck_for
+    for _ in range(2):
+        rows = fz.site_forcing_csv_export_job(spark, small_dir, f"{tmp_path}/farm export")
+        assert_same_rows(rows, duck_for(small_dir), fz.SITE_FORCING_CSV_EXPORT_SQL)

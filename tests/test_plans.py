@@ -41,3 +41,10 @@ def test_reading_order_window_is_split_by_time_bucket(spark, small_dir):
     windows = re.findall(r"Window \[lag\(ts#\d+.*?\], \[([^\]]*)\]", plan)
     assert windows, plan
     assert all("_bucket" in part and "sensor" in part for part in windows), windows
+
+
+def test_no_join_can_broadcast_the_rows_of_all_probes(spark, small_dir):
+    plan = forcing.forcing_per_sensor_job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    # The left side of a left outer join is never broadcast; the live-probe aggregate needs no join.
+    assert joins and all("LeftOuter" in line for line in joins), plan

@@ -19,6 +19,7 @@ CASES = [
     (sz.top_rain_days_job, sz.TOP_RAIN_DAYS_SQL),
     (sz.dry_spell_runs_job, sz.DRY_SPELL_RUNS_SQL),
     (sz.station_position_check_job, sz.STATION_POSITION_CHECK_SQL),
+    (sz.station_agreement_job, sz.STATION_AGREEMENT_SQL),
 ]
 
 
@@ -55,3 +56,53 @@ def test_series_without_bins_has_no_percentages(spark):
         f"{c} double" for c in wz.MISSINGNESS_COLUMNS.values()))
     for report in (wz.weather_missingness(empty), wz.weather_missingness_dense(empty)):
         assert report.first().asDict() == {"n": 0} | {f"pct_missing_{k}": None for k in wz.MISSINGNESS_COLUMNS}
+
+
+STATIONS = "station_id string, site_id long, role string, lat double, lon double"
+
+
+def test_infinite_bins_are_filled_from_the_backup_on_request(spark):
+    from tests.compare import utc
+    measures = ("temp_primary", "temp_secondary", "pressure", "rh", "vapour_pressure", "wind", "rain")
+    at = utc("2025-01-01 10:00:00")
+    readings = spark.createDataFrame(
+        [("M", at, float("inf"), None, 101.0, 50.0, 1.0, 2.0, 0.2), ("M", at, 9.0, None, 103.0, 50.0, 1.0, 4.0, 0.4),
+         ("B", at, None, 12.0, 90.0, 60.0, 1.5, 9.0, 5.0)],
+        "station_id string, ts timestamp, " + ", ".join(f"{c} double" for c in measures))
+    stations = spark.createDataFrame([("M", 1, "main", -35.12, 149.02), ("B", 1, "backup", -35.12, 149.02)], STATIONS)
+    plain = wz.gap_filled_weather(readings, stations).first()
+    assert plain["air_temp_c"] == float("inf") and plain["atmospheric_pressure_kpa"] == 102.0
+    masked = wz.gap_filled_weather(readings, stations, mask_infinite=True).first()
+    assert masked["air_temp_c"] == 12.0 and masked["wind_speed_ms"] == 3.0
+    assert masked["fallen_rain_mm"] == pytest.approx(0.6)
+
+
+def test_station_agreement_hand_case(spark):
+    import datetime as dt
+    days = [dt.date(2025, 1, d) for d in (1, 2, 3)]
+    rows = [("M", d, float(i), 5.0, None, None, None) for i, d in enumerate(days)]
+    rows += [("B", d, 2.0 * i, 6.0, 1.0, None, None) for i, d in enumerate(days[:2])]
+    daily = spark.createDataFrame(rows, "station_id string, date date, " + ", ".join(f"{c} double" for c in sz.AGREEMENT_VARIABLES))
+    stations = spark.createDataFrame(
+        [("M", 1, "main", 0.0, 0.0), ("B", 1, "backup", 0.0, 0.0), ("S", 2, "main", 0.0, 0.0),
+         ("X", 3, "main", 0.0, 0.0), ("Y", 3, "backup", 0.0, 0.0)], STATIONS)
+    got = {(r[0], r[1]): tuple(r)[2:] for r in sz.station_agreement(daily, stations).collect()}
+    assert len(got) == 10                                                 # farm 2 has no backup
+    assert got[1, "precipitation"] == (2, 0.5, 0.5, pytest.approx(1.0))   # 0, 1 against 0, 2
+    assert got[1, "minimum_temperature"] == (2, 1.0, 1.0, None)           # never varies
+    assert got[1, "maximum_temperature"] == got[3, "u_avg"] == (0, None, None, None)
+
+
+@pytest.mark.parametrize("job", [wz.site_gap_filled_weather_job, wz.backup_temperature_regression_fill_job,
+                                 sz.station_position_check_job], ids=lambda j: j.__name__)
+def test_readings_are_reduced_before_they_meet_the_registry(spark, small_dir, job):
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    for at, line in enumerate(plan):
+        if "record_no" in line and "Relation" in line:  # the scan of the readings
+            above = [x for x in reversed(plan[:at]) if "Join" in x or "Aggregate" in x]
+            assert "Aggregate" in above[0], "\n".join(plan)
