@@ -7,8 +7,9 @@ words, where the nodes with more than one suffix are the repeats; runs of them m
 
 Of any 20 words in a row the six with the lowest hash stand for the rest at the first level, the same ones
 wherever the passage stands, so that about one suffix in eight has to be looked at. Prefixes are compared by
-hashes, of 128 bits at the deep level. Of texts that are equal as a whole only the first enters. Each batch of texts settles its own repeats and sends every prefix on
-once, so a passage that is everywhere is no heavier than others.
+hashes, of 128 bits at the deep level. Of texts that are equal as a whole only the first enters. Each batch
+of texts settles its own repeats and sends every prefix on once, so a passage that is everywhere is no
+heavier than others.
 """
 
 from __future__ import annotations
@@ -236,8 +237,9 @@ def remove_repeats(documents: DataFrame, passage: int = PASSAGE) -> DataFrame:
 
     Earlier means in a document of smaller id, or before in the same one; passages are judged as the
     documents came, not on what is left. Returns the documents with the text that remains (null stays null)
-    and with ``n_words`` (before) and ``n_removed``, which replace columns of these names. Rows with a null id stay whole and make no passage a repeat; rows that repeat one id
-    count as the same document, so neither makes the other's words repeats where they start alike.
+    and with ``n_words`` (before) and ``n_removed``, which replace columns of these names. Rows with a null id
+    stay whole and make no passage a repeat; rows that repeat one id count as the same document, so neither
+    makes the other's words repeats where they start alike.
     """
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     id_type = documents.schema["doc_id"].dataType.simpleString()

@@ -95,7 +95,8 @@ def resample(documents: DataFrame, labels: DataFrame, share: float | None = None
             for row, texts in text_blocks(batch.column(1)):
                 words = Words.of(texts)
                 bucket, text = _features(words, len(ratios))
-                weight = np.bincount(text, ratios[bucket], minlength=len(texts))
+                # Without any words the sums come out as integers.
+                weight = np.bincount(text, ratios[bucket], minlength=len(texts)).astype(np.float64)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(texts)), pa.array(words.counts), pa.array(weight)],
                     ["doc_id", "n_words", "log_weight"])
