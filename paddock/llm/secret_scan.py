@@ -4,7 +4,8 @@ Fixed patterns find assignments such as ``token = ...``, access keys and long he
 random-looking strings are found by a battery of randomness tests. Keys are drawn evenly from their
 alphabet; names, paths and numbers are not, and fail at least one test. Short strings give the tests
 little to go on, so each length and alphabet gets its own limit: the lowest one at which at most 5 % of
-the strings it lets through would not be random, as estimated over the whole corpus.
+the strings it lets through would not be random, as estimated over the whole corpus. Where a corpus has too
+few strings for an estimate, a fixed limit holds that 1 in 40 random strings or fewer miss.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ PATTERNS = (
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}"
 HEX, BASE32 = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+#: Least ``p`` of a secret where fewer than ``ENOUGH`` strings reach it, too few to learn a limit from.
+LEAST_P, ENOUGH = 0.01, 2000
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
 
@@ -98,15 +101,15 @@ def _with_candidates(documents: DataFrame, text: Column, column: str) -> DataFra
 
 @dataclass(frozen=True)
 class RandomnessLimits:
-    """Least ``p`` of a secret, by alphabet size and length band; strings of other kinds are none."""
+    """Least ``p`` of a secret, by alphabet size and length band; ``LEAST_P`` for all others."""
 
     limits: dict[tuple[int, int], float]
 
     def passes(self, candidate: Column) -> Column:
-        result = F.lit(False)
+        least = F.lit(LEAST_P)
         for (k, band), limit in sorted(self.limits.items()):
-            result |= (candidate["k"] == k) & (candidate["band"] == band) & (candidate["p"] >= limit)
-        return result
+            least = F.when((candidate["k"] == k) & (candidate["band"] == band), limit).otherwise(least)
+        return candidate["p"] >= least
 
 
 def learn_limits(documents: DataFrame, text_column: str = "text", false_share: float = 0.05) -> RandomnessLimits:
@@ -114,17 +117,19 @@ def learn_limits(documents: DataFrame, text_column: str = "text", false_share: f
 
     Of random strings half have a ``p`` above 0.5, where others hardly ever come. Twice their number is
     thus the number of random strings, and what exceeds their even spread at lower ``p`` is not random.
+    Kinds with fewer than ``ENOUGH`` strings to count get no limit of their own.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     found = _with_candidates(documents.select(text_column), text, "_c").select(F.explode("_c").alias("t")).select(
         "t.k", "t.band", F.least(F.floor(F.col("t.p") * 100), F.lit(99)).alias("percent"))
-    counts = found.groupBy("k", "band", "percent").agg(F.count("*").alias("n"))
+    counts = found.where(F.col("percent") >= 100 * LEAST_P).groupBy("k", "band", "percent").agg(F.count("*").alias("n"))
     one = Window.partitionBy("k", "band")
     passing = counts.select(
         "k", "band", "percent", F.sum("n").over(one.orderBy(F.desc("percent"))).alias("passing"),
+        F.sum("n").over(one).alias("all"),
         (2 * F.sum(F.when(F.col("percent") >= 50, F.col("n")).otherwise(0)).over(one)).alias("random"))
     false = 1 - F.col("random") * (1 - F.col("percent") / 100) / F.col("passing")
-    limits = passing.where((false <= false_share) & (F.col("percent") >= 1)).groupBy("k", "band").agg(
+    limits = passing.where((false <= false_share) & (F.col("all") >= ENOUGH)).groupBy("k", "band").agg(
         F.min("percent").alias("percent"))
     return RandomnessLimits({(r.k, r.band): r.percent / 100 for r in limits.collect()})
 

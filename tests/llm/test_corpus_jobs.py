@@ -154,6 +154,12 @@ def test_secrets_are_found_and_masked(spark):
         1: "é [secret]' end", 2: "key [secret]", 3: "[secret]", 4: "token=short plain text", 5: None}
 
 
+def test_a_lone_random_key_is_found(spark):
+    # An invented key, made up for this test.
+    docs = spark.createDataFrame([(1, "see q7Rz/T0uXb9LmE2+vKc5WyHa8dPf1NsGj4Qo6ZiU here")], "doc_id long, text string")
+    assert secret_scan.mask_secrets(docs).first().text == "see [secret] here"
+
+
 def test_quality_judgements_agree_with_labels(spark, data_root):
     base = os.path.join(data_root, "sf0.1")  # half the labels of smaller tables are too few to learn from
     documents, labels = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("documents", "labels"))
