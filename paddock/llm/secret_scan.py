@@ -10,6 +10,8 @@ few strings for an estimate, a fixed limit holds that 1 in 40 random strings or
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -23,13 +25,40 @@ PATTERNS = (
 )
 #: Strings worth testing: 20 or more characters of base64 or base64url, with a digit.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}"
-HEX, BASE32 = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+#: Alphabets and the strings drawn from them; the first that fits counts. Capitals and digits are tested in lower case.
+ALPHABETS = (
+    ("0123456789abcdef", "^([0-9a-f]+|[0-9A-F]+)$"),
+    ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "^[A-Z2-7]+$"),
+    ("abcdefghijklmnopqrstuvwxyz0123456789", "^([a-z0-9]+|[A-Z0-9]+)$"),
+    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", "^[A-Za-z0-9]+$"),
+    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", ""),
+)
 #: Least ``p`` of a secret where fewer than ``ENOUGH`` strings reach it, too few to learn a limit from.
 LEAST_P, ENOUGH = 0.01, 2000
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int>>"
 
 
+def _by_alphabet(value: Callable[[str], object]) -> str:
+    """SQL for what ``value`` gives for the alphabet of ``t.k`` characters."""
+    return f"CASE t.k {' '.join(f'WHEN {len(a)} THEN {value(a)}' for a, _ in ALPHABETS)} END"
+
+
+def _part_sizes(alphabet: str) -> str:
+    """How many characters fall in each eighth of the alphabet."""
+    parts = Counter(place * 8 // len(alphabet) for place in range(len(alphabet)))
+    return f"array({', '.join(f'{parts[b]}D' for b in range(8))})"
+
+
+def _classes(alphabet: str) -> list[int]:
+    """How many capitals, small letters, digits and signs the alphabet has."""
+    return [sum(map(test, alphabet)) for test in (str.isupper, str.islower, str.isdigit, lambda c: not c.isalnum())]
+
+
+def _same_class(alphabet: str, power: int) -> str:
+    """The chance that ``power`` characters drawn in a row are of one class."""
+    return f"{sum((n / len(alphabet)) ** power for n in _classes(alphabet)):.9f}D"
+
+
 def _spans(text: Column, pattern: str, kind: str, rank: int, group: int = 0, least: int = 0) -> Column:
     """Places of all matches whose ``group`` has ``least`` characters, in code points."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -52,31 +81,36 @@ def _spans(text: Column, pattern: str, kind: str, rank: int, group: int = 0, lea
 TESTS = (
     # The alphabet, and the characters as places in it.
     f"""transform(c, t -> named_struct('start', t.start, 'end', t.end, 'k', t.k, 'v', transform(
-        sequence(1, length(t.bare)), i -> instr(CASE t.k WHEN 16 THEN '{HEX}' WHEN 32 THEN '{BASE32}' ELSE '{BASE64}' END,
-            substr(t.bare, i, 1)) - 1)))""",
-    # Chi-squared of eight equal parts of the alphabet; runs in its upper and lower half; serial products.
-    """transform(c, t -> named_struct('start', t.start, 'end', t.end, 'k', t.k, 'n', size(t.v),
-        'chi', aggregate(sequence(0, 7), 0D, (a, b) -> a + pow(size(filter(t.v, x -> x div (t.k div 8) = b)), 2))
-            * 8 / size(t.v) - size(t.v),
+        sequence(1, length(t.bare)), i -> instr({_by_alphabet(lambda a: f"'{a}'")}, substr(t.bare, i, 1)) - 1),
+        'same', length(t.bare) - length(regexp_replace(t.bare,
+            '[A-Z](?=[A-Z])|[a-z](?=[a-z])|[0-9](?=[0-9])|[+/](?=[+/])', ''))))""",
+    # Chi-squared of eight parts of the alphabet; runs in its upper and lower half; serial products.
+    f"""transform(c, t -> named_struct('start', t.start, 'end', t.end, 'k', t.k, 'n', size(t.v), 'same', t.same,
+        'chi', aggregate(sequence(0, 7), 0D, (a, b) -> a + pow(size(filter(t.v, x -> x * 8 div t.k = b)), 2)
+            / get({_by_alphabet(_part_sizes)}, b)) * t.k / size(t.v) - size(t.v),
         'high', size(filter(t.v, x -> x >= t.k div 2)),
         'runs', 1 + size(filter(sequence(1, size(t.v) - 1), i ->
             (get(t.v, i) >= t.k div 2) != (get(t.v, i - 1) >= t.k div 2))),
         'serial', aggregate(sequence(1, size(t.v) - 1), 0D, (a, i) ->
             a + (get(t.v, i) - (t.k - 1) / 2D) * (get(t.v, i - 1) - (t.k - 1) / 2D)) * 12 / (t.k * t.k - 1)))""",
-    # Each as a standard normal value; chi-squared with 7 degrees by the cube-root rule.
-    """transform(c, t -> named_struct('start', t.start, 'end', t.end, 'k', t.k, 'n', t.n, 'z', array(
+    # Each as a standard normal value; chi-squared with 7 degrees by the cube-root rule. The last one counts
+    # neighbours of one class, such as two small letters: words and joined names have more than random strings.
+    f"""transform(c, t -> named_struct('start', t.start, 'end', t.end, 'k', t.k, 'n', t.n, 'z', array(
         (cbrt(t.chi / 7) - (1 - 2 / 63D)) / sqrt(2 / 63D),
         coalesce(try_divide(abs(t.runs - 1 - 2D * t.high * (t.n - t.high) / t.n), sqrt(greatest(0D,
             (2D * t.high * (t.n - t.high) / t.n) * (2D * t.high * (t.n - t.high) / t.n - 1) / (t.n - 1)))), 9D),
-        abs(t.serial) / sqrt(t.n - 1D))))""",
+        abs(t.serial) / sqrt(t.n - 1D),
+        (t.same - (t.n - 1) * {_by_alphabet(lambda a: _same_class(a, 2))}) / sqrt(
+            (t.n - 1) * {_by_alphabet(lambda a: _same_class(a, 2))} + 2 * (t.n - 2) * {_by_alphabet(lambda a: _same_class(a, 3))}
+            - (3 * t.n - 5) * pow({_by_alphabet(lambda a: _same_class(a, 2))}, 2)))))""",
     # Upper tails (logistic approximation of the normal curve), doubled for the two-sided tests.
     """transform(c, t -> named_struct('start', t.start, 'end', t.end, 'k', t.k, 'n', t.n, 'x', aggregate(
-        sequence(0, 2), 0D, (a, i) -> a - ln(greatest(1e-15, CASE i WHEN 0 THEN 1 ELSE 2 END / (1 + exp(least(300D,
+        sequence(0, 3), 0D, (a, i) -> a - ln(greatest(1e-15, CASE WHEN i IN (1, 2) THEN 2 ELSE 1 END / (1 + exp(least(300D,
             1.5976 * greatest(-8D, get(t.z, i)) + 0.070566 * pow(greatest(-8D, get(t.z, i)), 3)))))))))""",
-    # Fisher's method for three tests.
+    # Fisher's method for four tests.
     """transform(c, t -> named_struct('start', t.start, 'end', t.end, 'k', t.k, 'band',
         CASE WHEN t.n < 28 THEN 20 WHEN t.n < 40 THEN 28 WHEN t.n < 64 THEN 40 ELSE 64 END,
-        'p', exp(-t.x) * (1 + t.x + t.x * t.x / 2)))""",
+        'p', exp(-t.x) * (1 + t.x + t.x * t.x / 2 + t.x * t.x * t.x / 6)))""",
 )
 
 
@@ -88,10 +122,12 @@ def _with_candidates(documents: DataFrame, text: Column, column: str) -> DataFra
     spans = _spans(text, CANDIDATE, "random", 3)
     tokens = F.transform(spans, lambda s: F.struct(
         s["start"], s["end"],
-        F.regexp_replace(F.translate(F.substring(text, s["start"] + 1, s["end"] - s["start"]), "-_", "+/"), "=+$", "").alias("bare")))
-    alphabet = """filter(transform(c, t -> named_struct('start', t.start, 'end', t.end,
-        'k', CASE WHEN t.bare RLIKE '^([0-9a-f]+|[0-9A-F]+)$' THEN 16 WHEN t.bare RLIKE '^[A-Z2-7]+$' THEN 32 ELSE 64 END,
-        'bare', CASE WHEN t.bare RLIKE '^[0-9A-F]+$' THEN lower(t.bare) ELSE replace(t.bare, '=', '') END)),
+        F.translate(F.substring(text, s["start"] + 1, s["end"] - s["start"]), "-_=", "+/").alias("bare")))
+    fitting = " ".join(f"WHEN t.bare RLIKE '{pattern}' THEN {len(a)}" for a, pattern in ALPHABETS)
+    alphabet = f"""filter(transform(c, t -> named_struct('start', t.start, 'end', t.end,
+        'k', CASE {fitting} END,
+        'bare', CASE WHEN t.bare RLIKE '^[0-9A-F]+$' OR t.bare RLIKE '^[A-Z0-9]+$' AND NOT t.bare RLIKE '^[A-Z2-7]+$'
+            THEN lower(t.bare) ELSE t.bare END)),
         t -> length(t.bare) >= 20)"""
     result = documents.withColumn(column, tokens)
     for step in (alphabet, *TESTS):

@@ -160,6 +160,18 @@ def test_a_lone_random_key_is_found(spark):
     assert secret_scan.mask_secrets(docs).first().text == "see [secret] here"
 
 
+def test_random_keys_of_every_alphabet_are_found_and_names_are_not(spark):
+    # Invented keys, drawn for this test.
+    r = random.Random(4)
+    small, digits = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    alphabets = (small + digits, small.upper() + digits, small + small.upper() + digits)
+    keys = ["".join(r.choice(a) for _ in range(40)) for a in alphabets for _ in range(40)]
+    names = ["getElementsByTagName2", "Donaudampfschifffahrt1829"]
+    docs = spark.createDataFrame(list(enumerate(keys + names)), "doc_id long, text string")
+    found = [r.doc_id for r in secret_scan.find_secrets(docs).where(F.size("secret_spans") > 0).collect()]
+    assert all(sum(i // 40 == a for i in found) >= 35 for a in range(3)) and max(found) < len(keys)
+
+
 def test_quality_judgements_agree_with_labels(spark, data_root):
     base = os.path.join(data_root, "sf0.1")  # half the labels of smaller tables are too few to learn from
     documents, labels = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("documents", "labels"))
