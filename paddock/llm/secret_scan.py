@@ -149,16 +149,18 @@ class RandomnessLimits:
 
 
 def learn_limits(documents: DataFrame, text_column: str = "text", false_share: float = 0.05) -> RandomnessLimits:
-    """Set the limits from all candidate strings of a corpus.
+    """Set the limits from all candidate strings of a corpus; copies of a string count once.
 
     Of random strings half have a ``p`` above 0.5, where others hardly ever come. Twice their number is
     thus the number of random strings, and what exceeds their even spread at lower ``p`` is not random.
     Kinds with fewer than ``ENOUGH`` strings to count get no limit of their own.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
-    found = _with_candidates(documents.select(text_column), text, "_c").select(F.explode("_c").alias("t")).select(
-        "t.k", "t.band", F.least(F.floor(F.col("t.p") * 100), F.lit(99)).alias("percent"))
-    counts = found.where(F.col("percent") >= 100 * LEAST_P).groupBy("k", "band", "percent").agg(F.count("*").alias("n"))
+    found = _with_candidates(documents.select(text_column), text, "_c").select(F.explode(F.transform("_c", lambda c: F.struct(
+        F.xxhash64(F.substring(text, c["start"] + 1, c["end"] - c["start"])).alias("string"), c["k"].alias("k"),
+        c["band"].alias("band"), F.least(F.floor(c["p"] * 100), F.lit(99)).alias("percent")))).alias("t")).select("t.*")
+    counts = found.where(F.col("percent") >= 100 * LEAST_P).distinct().groupBy("k", "band", "percent").agg(
+        F.count("*").alias("n"))
     one = Window.partitionBy("k", "band")
     passing = counts.select(
         "k", "band", "percent", F.sum("n").over(one.orderBy(F.desc("percent"))).alias("passing"),

@@ -172,6 +172,16 @@ def test_random_keys_of_every_alphabet_are_found_and_names_are_not(spark):
     assert all(sum(i // 40 == a for i in found) >= 35 for a in range(3)) and max(found) < len(keys)
 
 
+def test_copies_of_one_string_leave_the_limits_alone(spark):
+    # Invented keys, drawn for this test.
+    r = random.Random(6)
+    keys = ["".join(r.choice("abcdefghijklmnopqrstuvwxyz0123456789") for _ in range(40)) for _ in range(2200)]
+    texts = [" ".join(keys[i::40]) for i in range(40)]
+    alone, copied = (secret_scan.learn_limits(spark.createDataFrame([(t,) for t in rows], "text string"))
+                     for rows in (texts, texts + [" ".join([keys[28]] * 100)] * 80))
+    assert alone.limits and alone == copied
+
+
 def test_quality_judgements_agree_with_labels(spark, data_root):
     base = os.path.join(data_root, "sf0.1")  # half the labels of smaller tables are too few to learn from
     documents, labels = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("documents", "labels"))
