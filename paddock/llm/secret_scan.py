@@ -23,8 +23,9 @@ PATTERNS = (
     ("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 )
-#: Strings worth testing: 20 or more characters of base64 or base64url, with a digit.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}"
+#: Strings worth testing: 20 or more characters of base64 or base64url, with a digit or with both capitals and small letters.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9]|[a-z+/_=-]*+[A-Z][A-Z+/_=-]*+[a-z]|[a-z+/_=-]*[a-z][+/_=-]*+[A-Z])"
+             r"[A-Za-z0-9+/_=-]{20,}")
 #: Alphabets and the strings drawn from them; the first that fits counts. Capitals and digits are tested in lower case.
 ALPHABETS = (
     ("0123456789abcdef", "^([0-9a-f]+|[0-9A-F]+)$"),

@@ -182,6 +182,12 @@ def test_copies_of_one_string_leave_the_limits_alone(spark):
     assert alone.limits and alone == copied
 
 
+def test_random_letters_without_digits_are_found(spark):
+    # An invented key, made up for this test.
+    docs = spark.createDataFrame([(1, "qZtRbWmKxYpLdVhNcGsJ or getElementsByTagName or Geschwindigkeitsbegrenzung")], "doc_id long, text string")
+    assert secret_scan.mask_secrets(docs).first().text == "[secret] or getElementsByTagName or Geschwindigkeitsbegrenzung"
+
+
 def test_quality_judgements_agree_with_labels(spark, data_root):
     base = os.path.join(data_root, "sf0.1")  # half the labels of smaller tables are too few to learn from
     documents, labels = (spark.read.parquet(f"{base}/{t}.parquet") for t in ("documents", "labels"))
