@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import packing, pieces, quality_rules, resampling, secret_scan, token_files, url_filter, vector_search
+from paddock.llm import (packing, pieces, quality_rules, resampling, secret_scan, token_files, url_filter, vector_search,
+                         warc)
 from paddock.llm.near_copies import near_copy_classes
 from paddock.llm.repeats import remove_repeats
 from paddock.llm.storage import new_folder
@@ -94,3 +95,13 @@ def piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     decoded = pieces.decode_pieces(pieces.encode_pieces(_table(spark, base_dir, "documents"), model), model)
     return decoded.select("doc_id", "ids", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All pages written as WARC archives and read back: size and digest of each, and the page that keeps its payload."""
+    path = new_folder(spark, "warc")
+    warc.write_warc(_table(spark, base_dir, "pages"), path)
+    page = lambda record_id: F.regexp_extract(record_id, r"^urn:page:(-?\d+)$", 1).try_cast("long")
+    return warc.read_warc(spark, path, payloads=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"), "problem")
