@@ -33,7 +33,7 @@ class CodedWords:
 
 
 def coded_words(column: pa.Array, letters: np.ndarray, piece_ends: np.ndarray | None = None,
-                block_bytes: int = 1 << 23) -> Iterator[tuple[int, CodedWords]]:
+                block_bytes: int = 1 << 22) -> Iterator[tuple[int, CodedWords]]:
     """Blocks of a text column as (first row, words in lower case, A-Z only). Null counts as empty text.
 
     ``letters`` and ``piece_ends`` tell for each of the 256 byte values whether words consist of it, and
@@ -43,19 +43,21 @@ def coded_words(column: pa.Array, letters: np.ndarray, piece_ends: np.ndarray |
         data, at = text_bytes(block)
         data = LOWER[data]
         solid = letters[data]
-        opens = solid.copy()
+        opens, closes = solid.copy(), solid.copy()
         opens[1:] &= ~solid[:-1]
+        closes[:-1] &= ~solid[1:]
         text_starts = at[:-1][at[:-1] < len(data)]
         opens[text_starts] = solid[text_starts]
-        starts = np.flatnonzero(opens)
+        text_ends = at[1:][at[1:] > 0] - 1
+        closes[text_ends] = solid[text_ends]
+        starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
         first = np.searchsorted(starts, at)
-        before = np.cumsum(solid)  # letters up to each byte
-        offsets = np.append(before[starts] - 1, before[-1] if len(data) else 0).astype(np.int32)
+        offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
         words = pa.BinaryArray.from_buffers(pa.binary(), len(starts), [
-            None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data[solid]))]).dictionary_encode()
+            None, pa.py_buffer(offsets), pa.py_buffer(data[solid])]).dictionary_encode()
         new = np.zeros(len(starts), bool)
         if piece_ends is not None and len(starts):
-            piece = np.cumsum(piece_ends[data])[starts]
+            piece = np.cumsum(piece_ends[data], dtype=np.int32)[starts]
             new[1:] = piece[1:] != piece[:-1]
         new[first[:-1][first[:-1] < len(starts)]] = True
         yield row, CodedWords(words.dictionary, words.indices.to_numpy(), first, new)

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm import (packing, pieces, quality_rules, resampling, secret_scan, source_divergence, token_files, url_filter,
-                         vector_search, warc)
+from paddock.llm import (collocations, packing, pieces, quality_rules, resampling, secret_scan, source_divergence,
+                         token_files, url_filter, vector_search, warc)
 from paddock.llm.near_copies import near_copy_classes
 from paddock.llm.repeats import remove_repeats
 from paddock.llm.storage import new_folder
@@ -110,3 +110,8 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def diverging_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far the sources of each language differ in their words, and the words that set each one apart."""
     return source_divergence.source_divergences(_table(spark, base_dir, "documents"))
+
+
+def common_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of each language that stand out most from chance, with their counts."""
+    return collocations.find_collocations(_table(spark, base_dir, "documents"))
