@@ -5,7 +5,8 @@ Readings are floored to a UTC grid (24 hours by default); per site and bin
 the merged series takes each variable from the main station, else from the
 backup; temperature prefers the main primary thermometer, then the main
 secondary, then the backup secondary.  Rain is never added across stations:
-it is the main station's whenever the main has rows in the bin.
+it is the main station's whenever the main has rows in the bin, unless its
+logger has no rain column at all.
 
 Plan shape: readings are first reduced to sums and counts per station and
 bin; only these meet the station registry, however large it is.  A single
@@ -24,6 +25,8 @@ from paddock.functions.clean import clean_measure, finite, nan_to_null, python_r
 from paddock.functions.physics import saturation_vapour_pressure
 from paddock.functions.time import MICROS_PER_SECOND, floor_to_step, parse_step, utc_date
 from paddock.operators.fill import carry_forward
+from paddock.sources.csv import scan_station_directory
+from paddock.sources.sinks import read_keyed_csv, write_keyed_csv
 from paddock.sources.tables import Tables
 
 DAY_SECONDS = 86_400
@@ -85,10 +88,15 @@ def site_at(stations: DataFrame, lat: float, lon: float) -> DataFrame:
 
 def _station_sums(readings: DataFrame, roles: DataFrame, seconds: int, columns: tuple[str, ...],
                   clean: Callable[[str], Column]) -> DataFrame:
-    """Sum and number of the clean values per station and bin, with the station's site and role."""
+    """Sum and number of the clean values per station and bin, with the station's site and role.
+
+    ``rain_recorded`` is false where no reading comes from a logger with a rain column (see ``scan_station_directory``).
+    """
+    recorded = F.coalesce("rain_recorded", F.lit(True)) if "rain_recorded" in readings.columns else F.lit(True)
     sums = readings.where(F.col("ts").isNotNull()).groupBy(
         "station_id", floor_to_step("ts", seconds).alias("bin_start")
-    ).agg(*[f(clean(c)).alias(f"{name}_{c}") for c in columns for name, f in (("sum", F.sum), ("n", F.count))])
+    ).agg(*[f(clean(c)).alias(f"{name}_{c}") for c in columns for name, f in (("sum", F.sum), ("n", F.count))],
+          F.bool_or(recorded).alias("rain_recorded"))
     return sums.join(roles, "station_id")
 
 
@@ -101,7 +109,7 @@ def _role_mean(c: str, role: str) -> Column:
 def _merge_bins(readings: DataFrame, roles: DataFrame, seconds: int, mask_infinite: bool = False) -> DataFrame:
     def rain(role: str) -> Column:
         of_role = F.col("role") == F.lit(role)
-        return F.when(F.count_if(of_role) > 0, F.coalesce(F.sum(F.when(of_role, F.col("sum_rain"))), F.lit(0.0)))
+        return F.when(F.count_if(of_role & F.col("rain_recorded")) > 0, F.coalesce(F.sum(F.when(of_role, F.col("sum_rain"))), F.lit(0.0)))
 
     mask = finite if mask_infinite else F.col
     sums = _station_sums(readings, roles, seconds, (*MEAN_COLUMNS, "rain"), nan_to_null)
@@ -269,6 +277,22 @@ def write_gap_filled_weather(merged: DataFrame, out_dir: str, mode: str = "error
     return paths
 
 
+def merge_station_files(spark: SparkSession, directory: str, stations: DataFrame, out_dir: str,
+                        step: str | int = DAY_SECONDS) -> DataFrame:
+    """Merge each farm's weather from its loggers' CSV files and write one series per farm.
+
+    ``directory`` holds one file per station, named for it.  A column that a file lacks is missing, so the
+    other station fills it.  Of several stations of a farm and role the smallest ``station_id`` counts.  Each
+    series is written as CSV under ``out_dir/site_id=<id>``, ordered by time, with ``NA`` for missing values.
+    Returns all series as read back from there.
+    """
+    one = site_roles(stations).groupBy("site_id", "role").agg(F.min("station_id").alias("station_id"))
+    readings = scan_station_directory(spark, directory)
+    merged = _merge_bins(readings, one, parse_step(step)).select("site_id", *MERGED_COLUMNS)
+    write_keyed_csv(merged, out_dir, ["site_id"], ["datetime_utc"])
+    return read_keyed_csv(spark, out_dir, merged.schema)
+
+
 # ---------------------------------------------------------------------------
 # Jobs
 # ---------------------------------------------------------------------------

@@ -7,8 +7,9 @@ the DataFrame's partitions, so writers that promise an order sort first
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_table_csv(df: DataFrame, path: str, null_value: str = "NA", mode: str = "errorifexists") -> None:
@@ -23,6 +24,36 @@ def write_table_csv(df: DataFrame, path: str, null_value: str = "NA", mode: str
        .csv(path))
 
 
+#: Times in full, always in UTC, so that files do not depend on the session's time zone.
+UTC_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
+
+
+def utc_text(ts: str) -> Column:
+    """An instant as UTC text in the form of ``UTC_TIME``."""
+    return F.expr(f"date_format(TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, "
+                  f"CAST(unix_micros({ts}) AS DECIMAL(24, 6)) / 1000000), \"{UTC_TIME}\")")
+
+
+def write_keyed_csv(df: DataFrame, path: str, keys: list[str], order: list[str], mode: str = "errorifexists") -> None:
+    """Write one CSV table per key combination under ``path/<key>=<value>/``, in ``order``; missing is ``NA``.
+
+    Each table is one file with a header, also if it is large, since a task writes its rows in order.
+    """
+    times = {f.name: utc_text(f.name) for f in df.schema.fields if isinstance(f.dataType, T.TimestampType)}
+    sorted_rows = df.repartition(*keys).sortWithinPartitions(*keys, *order)
+    write = sorted_rows.withColumns(times).write if times else sorted_rows.write
+    (write.mode(mode).partitionBy(*keys)
+        .option("header", True).option("nullValue", "NA").option("emptyValue", "").csv(path))
+
+
+def read_keyed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read what ``write_keyed_csv`` wrote from a table with ``schema``."""
+    times = {f.name: F.to_timestamp(f.name) for f in schema.fields if isinstance(f.dataType, T.TimestampType)}
+    as_text = T.StructType([T.StructField(f.name, T.StringType() if f.name in times else f.dataType) for f in schema.fields])
+    rows = spark.read.schema(as_text).option("header", True).option("enforceSchema", False).option("nullValue", "NA").csv(path)
+    return (rows.withColumns(times) if times else rows).select(*schema.names)
+
+
 def _with_csv_headers(df: DataFrame, headers: list[str]) -> DataFrame:
     return df.select(*[F.col(c).alias(h) for c, h in zip(df.columns, headers)])
 

@@ -67,6 +67,44 @@ def test_directory_scan_groups_files_by_header(spark):
     assert [r["sensor"] for r in fz.sensor_file_quarantine(rows).collect()] == ["WS-c"]
 
 
+def test_records_know_their_place_in_files_of_several_splits(spark):
+    # Made-up probe files: one long enough for several splits, one with quotes, a blank line and a byte-order mark.
+    d = tempfile.mkdtemp(prefix="paddock-csv-")
+    _write(f"{d}/WS-long +1%.csv", ["Time", "Calibrated Counts VWC 1"], [[f"bad {i}", i / 100_000] for i in range(1, 40_001)])
+    with open(f"{d}/WS-odd.csv", "w", encoding="utf-8") as fh:
+        fh.write('\ufeff"Soil ""a"", b",Soil Moisture 2 (VWC),x\r\n"2025-01-01, T",7,\r\n\r\n"",,""\r\n')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        rows = pc.scan_sensor_directory(spark, d, encoding="UTF-8")
+        assert spark.read.text(d).rdd.getNumPartitions() > 5
+        long = rows.where("file_name = 'WS-long +1%.csv'")
+        assert long.count() == 40_000 == long.where("time_text = concat('bad ', line_no) AND round(vwc1_frac * 100000) = line_no").count()
+        assert fz.sensor_file_quarantine(rows).select("first_bad_line").first()[0] == 1
+        got = sorted(rows.where("file_name = 'WS-odd.csv'").select("line_no", "time_text", "vwc1_pct", "vwc2_pct").collect())
+        assert [tuple(r) for r in got] == [(1, "2025-01-01, T", None, 7.0), (3, "", None, None)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_station_file_without_rain_column_leaves_rain_to_the_backup(spark):
+    # Made-up logger files: the main station's lacks the rain column, the backup's has an empty field.
+    from paddock.plans.weather import merge_station_files
+    d = tempfile.mkdtemp(prefix="paddock-csv-")
+    os.mkdir(f"{d}/in")
+    time, temp, rain = "Time", "Air Temperature Secondary (°C)", "Calculated Fallen Rain (mm)"
+    _write(f"{d}/in/M1.csv", [temp, time], [["10", "2025-01-01T10:00:00Z"], ["12", "2025-01-02T10:00:00Z"]])
+    _write(f"{d}/in/B1.csv", [time, rain, temp], [["2025-01-01T09:00:00Z", "3.5", "99"], ["2025-01-03T09:00:00Z", "", "9"]])
+    _write(f"{d}/in/M2.csv", [time, rain], [["2025-01-01T09:00:00Z", ""]])
+    _write(f"{d}/in/B2.csv", [time, rain], [["2025-01-01T09:00:00Z", "8"]])
+    stations = spark.createDataFrame([("M1", 1, "main"), ("B1", 1, "backup"), ("M2", 2, "main"), ("B2", 2, "backup")],
+                                     "station_id string, site_id long, role string")
+    merged = merge_station_files(spark, f"{d}/in", stations, f"{d}/out")
+    got = merged.select("site_id", F.unix_micros("datetime_utc") / 86_400_000_000 - 20089, "air_temp_c", "fallen_rain_mm").collect()
+    assert sorted(map(tuple, got)) == [(1, 0.0, 10.0, 3.5), (1, 1.0, 12.0, None), (1, 2.0, 9.0, 0.0), (2, 0.0, None, 0.0)]
+    [part] = glob.glob(f"{d}/out/site_id=1/part-*.csv")
+    assert [line.split(",")[6] for line in open(part).read().splitlines()] == ["fallen_rain_mm", "3.5", "NA", "0.0"]
+
+
 def test_forcing_csv_has_index_headers_and_empty_missing(spark):
     import datetime as dt
     d = tempfile.mkdtemp(prefix="paddock-out-")
