@@ -131,7 +131,8 @@ def learn_decision_list(labelled: DataFrame, reject: str = "reject", cuts: int =
     rows = labelled.where(F.col(reject).isNotNull()).select(
         F.col(reject).alias("bad"), F.array(*map(ratio, names)).alias("values"),
         (F.pmod(F.xxhash64("n_words", "word_chars", "n_symbols", "n_capitals"), F.lit(3)) > 0).alias("grows"))
-    rows = materialize(rows.coalesce(8), "labelled-statistics")
+    # Texts are measured in as many tasks as their scan has; only then do the few rows move into a few files.
+    rows = materialize(materialize(rows, "labelled-texts").coalesce(8), "labelled-statistics")
     shares = F.array(*[F.lit((i + 0.5) / cuts) for i in range(cuts)])
     found = rows.groupBy("bad").agg(*[
         F.percentile_approx(F.col("values")[i], shares, 1000).alias(name) for i, name in enumerate(names)]).collect()
