@@ -2,10 +2,10 @@
 
 import pytest
 
-from paddock.plans import (et0, forcing, gapfill, imputation, ingest, quality, radiation, soil_response, stations,
-                           weather)
+from paddock.plans import (et0, forcing, gapfill, imputation, ingest, packages, quality, radiation, season,
+                           soil_response, stations, weather)
 
-MODULES = [forcing, gapfill, quality, radiation, weather, stations, et0, ingest, imputation, soil_response]
+MODULES = [forcing, gapfill, quality, radiation, weather, stations, et0, ingest, imputation, soil_response, season, packages]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
              "FlatMapGroupsInPandas", "MapInPandas", "Sample", "GlobalLimit"]
 
