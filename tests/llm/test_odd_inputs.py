@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from paddock.llm import packing, pieces, quality_rules, resampling, secret_scan, token_files, url_filter, vector_search
+from paddock.llm import (collocations, packing, pieces, quality_rules, resampling, secret_scan, source_divergence,
+                         token_files, url_filter, vector_search, warc)
 from paddock.llm.near_copies import near_copy_classes
 from paddock.llm.repeats import remove_repeats
 from paddock.llm.storage import new_folder
@@ -40,6 +41,12 @@ def judged_urls(docs, labels):
     return url_filter.judge_urls(pages, rules, rules.select(F.lit("b.net").alias("host")).where("host IS NULL"))
 
 
+def archived(docs, labels):
+    path = new_folder(docs.sparkSession, "odd-warc")
+    warc.write_warc(docs, path, "doc_id", "host", "text")
+    return warc.read_warc(docs.sparkSession, path)
+
+
 OPERATORS = {
     "packing": lambda docs, labels: packing.pack_documents(docs, default_tokenizer()),
     "vector_search": searched,
@@ -51,6 +58,7 @@ OPERATORS = {
     "url_filter": judged_urls,
     "quality_rules": quality_rules.judge_documents,
     "token_files": token_round_trip,
+    "warc": archived,
 }
 
 
@@ -76,6 +84,13 @@ def test_columns_with_clashing_names_do_no_harm(odd, labels, name):
     assert len(OPERATORS[name](odd, labels).collect()) == 3
 
 
+def test_counts_over_columns_with_clashing_names(odd):
+    clashing = odd.withColumns({c: F.lit("own") for c in ("term", "word", "n", "lang", "source", "docs", "payload", "digest", "total")})
+    found = collocations.find_collocations(clashing, least=2).collect()
+    assert [(r.lang, r.phrase, r.a, r.n, r.score) for r in found] == [("own", "one two", 2, 4, 2000)]
+    assert source_divergence.source_divergences(clashing, least_documents=1).collect() == []  # one source, no other to differ from
+
+
 @pytest.mark.parametrize("name,stage", corpus_pipeline.STAGES, ids=[n for n, _ in corpus_pipeline.STAGES])
 def test_stages_take_tables_without_rows_and_clashing_names(spark, odd, labels, name, stage):
     folder = new_folder(spark, "stage-labels")
