@@ -5,13 +5,14 @@ becomes smallest: into a room that many sequences have, leaving one that few hav
 varied and later pieces of any length still find a fit. Pieces are placed longest first, and a new
 sequence is opened only when no open one has room.
 
-Each task packs its own documents in blocks of bounded size, so nothing is shuffled and memory does not
-grow with the input. A block of thousands of pieces leaves about 0.2 % of its tokens' room unused.
+Each task packs its own documents in blocks of bounded size, so memory does not grow with the input. Sequences
+that it can't fill are taken apart again, and their pieces are packed together with those of other tasks. Small
+partitions thus waste no room, and large ones shuffle little.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from paddock.llm.storage import materialize
 from paddock.llm.tokens import tokenizer_for
 from paddock.llm.words import text_blocks
 
@@ -47,44 +49,49 @@ def place_pieces(sizes: np.ndarray, capacity: int) -> list[list[int]]:
     return sequences
 
 
-def _packer(tokenizer: str, capacity: int, end_id: int, block: int,
-            schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = tokenizer_for(tokenizer)
-        next_sequence = TaskContext.get().partitionId() << 33
-        waiting: list[tuple] = []  # (document id, piece, start, token bytes)
-
-        def packed(pieces: list[tuple]) -> Iterator[pa.RecordBatch]:
-            nonlocal next_sequence
-            sizes = np.array([len(p[3]) // 4 for p in pieces], np.int64)
-            rows: list[tuple] = []
-            for sequence in place_pieces(sizes, capacity):
-                offset = 0
-                for i in sequence:
-                    rows.append((*pieces[i], next_sequence, offset))
-                    offset += int(sizes[i])
-                next_sequence += 1
-            for at in range(0, len(rows), 4096):
-                columns = zip(*rows[at: at + 4096])
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
-
-        for batch in batches:
-            keys = batch.column(0).to_pylist()
-            for row, texts in text_blocks(batch.column(1)):
-                ids, counts = encoder.encode(texts)
-                stops = np.cumsum(counts)
-                for key, stop, count in zip(keys[row:], stops.tolist(), counts.tolist()):
-                    whole = np.append(ids[stop - count: stop], end_id).astype("<u4").tobytes()
-                    first = (count + 1) % capacity or capacity  # the remainder leads, so later pieces are full
-                    cuts = [0, *range(first, count + 2, capacity)]
-                    waiting += [(key, n, a, whole[4 * a: 4 * b]) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-                while len(waiting) >= block:
-                    yield from packed(waiting[:block])
-                    del waiting[:block]
-        if waiting:
-            yield from packed(waiting)
-
-    return pack
+def _placed(pieces: list[tuple], capacity: int, first_sequence: int, schema: pa.Schema,
+            most_room: int) -> Iterator[pa.RecordBatch]:
+    """Pieces with their sequence and place; both are null in sequences with more than ``most_room`` tokens left."""
+    sizes = np.array([len(p[3]) // 4 for p in pieces], np.int64)
+    rows: list[tuple] = []
+    for number, sequence in enumerate(place_pieces(sizes, capacity), first_sequence):
+        full = capacity - int(sizes[sequence].sum()) <= most_room
+        offset = 0
+        for i in sequence:
+            rows.append((*pieces[i], number, offset) if full else (*pieces[i], None, None))
+            offset += int(sizes[i])
+    for at in range(0, len(rows), 4096):
+        columns = zip(*rows[at: at + 4096])
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
+def _in_blocks(pieces: Iterator[list[tuple]], capacity: int, first_sequence: int, block: int, schema: pa.Schema,
+               most_room: int) -> Iterator[pa.RecordBatch]:
+    """Pack a task's pieces ``block`` at a time. No block has more sequences than pieces, which keeps numbers apart."""
+    waiting: list[tuple] = []
+    for some in pieces:
+        waiting += some
+        while len(waiting) >= block:
+            yield from _placed(waiting[:block], capacity, first_sequence, schema, most_room)
+            first_sequence += block
+            del waiting[:block]
+    if waiting:
+        yield from _placed(waiting, capacity, first_sequence, schema, most_room)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int, end_id: int) -> Iterator[list[tuple]]:
+    """Document id, piece number, start and token bytes of all pieces of some documents."""
+    encoder = tokenizer_for(tokenizer)
+    for batch in batches:
+        keys = batch.column(0).to_pylist()
+        for row, texts in text_blocks(batch.column(1)):
+            ids, counts = encoder.encode(texts)
+            stops = np.cumsum(counts)
+            for key, stop, count in zip(keys[row:], stops.tolist(), counts.tolist()):
+                whole = np.append(ids[stop - count: stop], end_id).astype("<u4").tobytes()
+                first = (count + 1) % capacity or capacity  # the remainder leads, so later pieces are full
+                cuts = [0, *range(first, count + 2, capacity)]
+                yield [(key, n, a, whole[4 * a: 4 * b]) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 2,
@@ -97,7 +104,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 1024, e
     ``offset`` (its place in the sequence; pieces follow one another without gaps).
 
     Null text counts as empty and yields the end token alone. Rows that repeat, or have a null id, are
-    packed like any others. Other columns are ignored. ``block`` bounds the pieces placed at once.
+    packed like any others. Other columns are ignored. ``block`` bounds the pieces placed at once. A task keeps
+    only sequences with at most 1/256 of their room left; the rest is packed again across tasks.
     """
     key = documents.schema[id_column].dataType
     out = T.StructType([
@@ -106,5 +114,19 @@ def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = 1024, e
         T.StructField("offset", T.LongType())])
     from pyspark.sql.pandas.types import to_arrow_schema
 
-    pack = _packer(tokenizer, capacity, end_id, block, to_arrow_schema(out))
-    return documents.select(id_column, text_column).mapInArrow(pack, out)
+    schema = to_arrow_schema(out)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId() << 33
+        yield from _in_blocks(_pieces(batches, tokenizer, capacity, end_id), capacity, task, block, schema, capacity // 256)
+
+    def pack_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = (TaskContext.get().partitionId() << 33) + (1 << 62)
+        left = (list(zip(*(column.to_pylist() for column in batch.columns[:4]))) for batch in batches)
+        yield from _in_blocks(left, capacity, task, block, schema, capacity)
+
+    packed = materialize(documents.select(id_column, text_column).mapInArrow(pack, out), "packed-pieces")
+    left = packed.where("sequence_id IS NULL")
+    tasks = max(1, left.count() // block)
+    again = materialize(left.repartition(tasks).mapInArrow(pack_again, out), "packed-again")
+    return packed.where("sequence_id IS NOT NULL").unionByName(again)
