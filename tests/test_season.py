@@ -6,7 +6,6 @@ import pytest
 
 from paddock.plans import packages, season
 from tests.compare import assert_same_rows
-from tests.conftest import duck_for
 
 JOBS = ["gap_filled_forcing", "farm_water_balance", "regional_weather_fill", "soil_moisture_revisions"]
 
