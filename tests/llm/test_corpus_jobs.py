@@ -1,5 +1,7 @@
 """Corpus operators against plain Python versions, on small made-up rows with nulls, ties and repeats."""
 
+import math
+import operator
 import os
 import random
 import re
@@ -136,6 +138,23 @@ def test_vector_search_is_exact(spark):
     assert sorted(map(tuple, got.collect())) == expected
 
 
+def test_vector_search_takes_vectors_of_any_length(spark):
+    r = np.random.default_rng(3)
+    sizes = r.choice([0.01, 1.0, 30.0, 5e3, 1e6, 1e9], 400)
+    vectors = [(i, [float(x) for x in v]) for i, v in enumerate((r.normal(size=(400, 6)) * sizes[:, None]).round(2))]
+    vectors += [(400 + i, [2.0] * 6) for i in range(60)]  # ties
+    table = spark.createDataFrame(vectors + vectors[:5], "vec_id long, embedding array<double>")
+    got = vector_search.top_inner_products(table, F.col("vec_id") % 20 == 0, ring=16, pivots=5, sample=50, block=8)
+    ints = [[math.floor(x * 256) for x in v] for _, v in vectors]
+    ends = np.iinfo(np.int64)
+    expected = []
+    for q in range(0, 460, 20):
+        # Rows that repeat are answers of their own.
+        scores = [(max(ends.min, min(ends.max, sum(map(operator.mul, ints[q], ints[i])))), i) for i in [*range(460), *range(5)] if i != q]
+        expected += [(q, n, i, s) for n, (s, i) in enumerate(sorted(scores, key=lambda x: (-x[0], x[1]))[:5], 1)]
+    assert sorted(map(tuple, got.collect())) == expected
+
+
 def test_urls_follow_the_longest_rule_then_the_host_list(spark):
     urls = ["http://A.example.org/es/1", "http://example.org", "x", None, "https://bad.net/?q", "http://m.bad.net/en", "http://ok.net/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
