@@ -1,9 +1,9 @@
 """Joining documents whose sets of five-word runs are alike, along randomly chosen paths.
 
 A run of the join splits all sets by one sampled token each: sets that share much of their tokens mostly
-choose the same one. Each part is split again the same way, with fresh choices, until it is small or four
-tokens deep; what is left together is compared exactly. Two sets of similarity s stay together with chance
-s^4 or more, so 16 runs miss a pair at 0.8 once in 5,000 times and closer ones practically never.
+choose the same one. A part of few sets is compared in full at once; a larger one is split again the same
+way with fresh choices, at most four times. Two sets of similarity s stay together with chance s^4 or more,
+and the join is run again until the chance to have missed a pair is below the wanted one.
 
 Texts of the same words count as one and enter only once. A pair that meets in several runs is compared
 in the first of them, so links are counted once, in the task that finds them, and never listed in pairs.
@@ -11,6 +11,7 @@ in the first of them, so links are counted once, in the task that finds them, an
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,7 +22,11 @@ from pyspark.sql import functions as F
 from paddock.llm.storage import materialize
 from paddock.llm.words import Words, mix, text_blocks, window_hashes
 
-RUNS, DEPTH, SHINGLE = 16, 4, 5
+DEPTH, SHINGLE = 4, 5
+#: Least chance that a pair just similar enough meets in some run.
+RECALL = 0.9997
+#: Parts of at most this many sets are not split any further.
+SMALL = 8
 #: Sets of one part that a task compares with each other; larger parts are dealt out in tiles.
 TILE = 2048
 
@@ -56,17 +61,17 @@ def text_keys(words: Words) -> np.ndarray:
 
 
 def chosen_paths(tokens: np.ndarray, first: np.ndarray, runs: int, depth: int) -> np.ndarray:
-    """Where each non-empty set ends up in each run: the tokens it chose on the way, as one hash."""
+    """Where each non-empty set is after each split of each run: the tokens it chose so far, as one hash."""
     sizes = np.diff(first)
-    paths = np.zeros((len(sizes), runs), np.uint64)
+    paths = np.zeros((len(sizes), runs * depth), np.uint64)
     for run in range(runs):
         path = mix(np.full(len(sizes), run + 1, np.uint64))
-        for _ in range(depth):
+        for split in range(depth):
             # Of a set's tokens the one with the lowest hash is chosen; the hash depends on the path so far.
             order = (tokens ^ np.repeat(path, sizes)) * np.uint64(0xD6E8FEB86659FD93)
             order ^= order >> np.uint64(32)
             path = mix(path + np.minimum.reduceat(order * np.uint64(0xD6E8FEB86659FD93), first[:-1]))
-        paths[:, run] = path
+            paths[:, run * depth + split] = path
     return paths
 
 
@@ -74,8 +79,17 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
-def fingerprints(documents: DataFrame, runs: int = RUNS, depth: int = DEPTH) -> DataFrame:
-    """``doc_id``, ``text`` (a hash of its words in order, 0 for none) and ``paths`` of each document."""
+def distinct_counts(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Number of different tokens of each text."""
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    order = np.lexsort((tokens, owner))
+    new = np.ones(len(tokens), bool)
+    new[1:] = (tokens[order][1:] != tokens[order][:-1]) | (owner[1:] != owner[:-1])
+    return np.bincount(owner[new], minlength=len(first) - 1)
+
+
+def fingerprints(documents: DataFrame, runs: int, depth: int) -> DataFrame:
+    """``doc_id``, ``text`` (a hash of its words in order, 0 for none), ``size`` of the set and ``paths`` of each document."""
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,15 +97,16 @@ def fingerprints(documents: DataFrame, runs: int = RUNS, depth: int = DEPTH) ->
                 words = Words.of(texts)
                 tokens, first = shingles(words)
                 full = np.flatnonzero(np.diff(first))
-                paths = np.zeros((len(texts), runs), np.uint64)
+                paths = np.zeros((len(texts), runs * depth), np.uint64)
                 if len(full):
                     paths[full] = chosen_paths(tokens, np.append(first[full], first[-1]), runs, depth)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * runs, pa.int32()), _signed(paths.ravel()))
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * runs * depth, pa.int32()), _signed(paths.ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(row, len(texts)), _signed(text_keys(words)), lists], ["doc_id", "text", "paths"])
+                    [batch.column(0).slice(row, len(texts)), _signed(text_keys(words)), pa.array(distinct_counts(tokens, first)), lists],
+                    ["doc_id", "text", "size", "paths"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(fingerprint, f"doc_id {id_type}, text long, paths array<long>")
+    return documents.select("doc_id", "text").mapInArrow(fingerprint, f"doc_id {id_type}, text long, size long, paths array<long>")
 
 
 def by_group(batches: Iterator[pa.RecordBatch], keys: int, most_bytes: int = 1 << 26) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -130,27 +145,35 @@ def _meet_first(paths: np.ndarray, others: np.ndarray, run: int) -> np.ndarray:
     return new
 
 
+def _sizes_fit(a: np.ndarray, b: np.ndarray, similarity: float) -> np.ndarray:
+    return np.minimum(a, b) >= similarity * np.maximum(a, b) - 1e-9
+
+
 def _path_table(column: pa.ChunkedArray, runs: int) -> np.ndarray:
     return column.combine_chunks().flatten().to_numpy().reshape(-1, runs)
 
 
-def _needed(runs: int) -> Callable:
-    """Keep the members of each part that meet someone there for the first time."""
+def _needed(runs: int, similarity: float) -> Callable:
+    """Keep the members of each part that meet someone there for the first time.
+
+    Sets whose sizes differ too much to be alike do not count.
+    """
 
     def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, first in by_group(batches, 3):
             paths, run = _path_table(table["paths"], runs), table["run"].to_numpy()
             crossing = table["left"].to_numpy() != table["right"].to_numpy()
-            tile = table["tile"].to_numpy()
+            tile, own = table["tile"].to_numpy(), table["size"].to_numpy()
             sizes = np.diff(first)
             keep = np.zeros(len(table), bool)
             pairs = first[:-1][sizes == 2]  # most parts are pairs: all of them at once
             if len(pairs):
                 same = (paths[pairs] == paths[pairs + 1]) & (np.arange(runs) < run[pairs][:, None])
                 new = ~same.any(1) & (~crossing[pairs] | (tile[pairs] != tile[pairs + 1]))
+                new &= _sizes_fit(own[pairs], own[pairs + 1], similarity)
                 keep[pairs[new]] = keep[pairs[new] + 1] = True
             for a, b in zip(first[:-1][sizes > 2], first[1:][sizes > 2]):
-                new = _meet_first(paths[a:b], paths[a:b], run[a])
+                new = _meet_first(paths[a:b], paths[a:b], run[a]) & _sizes_fit(own[a:b, None], own[None, a:b], similarity)
                 np.fill_diagonal(new, False)
                 if crossing[a]:
                     new &= tile[a:b][:, None] != tile[a:b][None]
@@ -252,31 +275,66 @@ def connected(edges: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def near_copy_classes(documents: DataFrame, similarity: float = 0.8, runs: int = RUNS, depth: int = DEPTH) -> DataFrame:
+def runs_for(recall: float, similarity: float, depth: int) -> int:
+    """Runs after which a pair of this similarity has met with chance ``recall`` even if all its parts are split to the end."""
+    return 1 if similarity >= 1 else math.ceil(math.log(1 - recall) / math.log(1 - similarity**depth))
+
+
+def split_parts(texts: DataFrame, runs: int, depth: int, small: int) -> DataFrame:
+    """Split all sets in every run until parts are small; returns the members of parts of two or more.
+
+    Columns are ``run``, ``path`` (names the part), ``text`` and ``n``, the size of the part.
+    """
+    def counted(rows: DataFrame) -> DataFrame:
+        sizes = rows.groupBy("run", "path").agg(F.count("*").alias("n")).where("n > 1")
+        return materialize(rows.join(sizes, ["run", "path"]), "parts")
+
+    first = F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda run: F.col("paths")[run * depth])
+    rows = counted(texts.select("text", F.posexplode(first).alias("run", "path")))
+    done = rows.where(F.col("n") <= small) if depth > 1 else rows
+    for split in range(1, depth):
+        crowded = rows.where(F.col("n") > small)
+        if crowded.isEmpty():
+            break
+        if split == 1:  # only texts in crowded parts bring their further choices along
+            crowded = crowded.join(texts.select("text", "paths"), "text").withColumn(
+                "further", F.slice("paths", F.col("run") * depth + 1, depth))
+        rows = counted(crowded.select("text", "run", F.col("further")[split].alias("path"), "further"))
+        done = done.unionByName((rows.where(F.col("n") <= small) if split < depth - 1 else rows).drop("further"))
+    return done
+
+
+def near_copy_classes(documents: DataFrame, similarity: float = 0.8, recall: float = RECALL, depth: int = DEPTH,
+                      small: int = SMALL) -> DataFrame:
     """Class and number of links of every document.
 
     Two documents are linked if their sets of five-word runs have a Jaccard similarity of ``similarity`` or
-    more; words are split at white space and compared as they are. Returns ``doc_id``, ``class_id`` (the
+    more; words are split at white space and compared as they are. A link just that close is found with
+    chance ``recall`` or more, closer ones more surely. Returns ``doc_id``, ``class_id`` (the
     least id that links connect with the document) and ``n_links`` (other documents linked to it, copies
     included). Documents without words, null text included, have no links and form their own class. Rows
     that repeat count as copies of each other; null ids are counted but never name a class.
     """
+    runs = runs_for(recall, similarity, depth)
     prints = materialize(fingerprints(documents, runs, depth), "fingerprints")
     texts = materialize(prints.where("text != 0").groupBy("text").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("paths").alias("paths")), "distinct-texts")
-
-    parts = texts.select("text", F.posexplode("paths").alias("run", "path"))
-    shared = parts.groupBy("run", "path").agg(F.count("*").alias("n")).where("n > 1")
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("size").alias("size"),
+        F.first("paths").alias("paths")), "distinct-texts")
+
+    parts = split_parts(texts, runs, depth, small)
+    # Where a text ended up in each run; its own hash, which no other text has, where it was alone.
+    ends = F.map_from_entries(F.collect_list(F.struct("run", "path")))
+    ended = parts.groupBy("text").agg(ends.alias("ends")).select("text", F.transform(
+        F.sequence(F.lit(0), F.lit(runs - 1)), lambda run: F.coalesce(F.col("ends")[run], F.col("text"))).alias("paths"))
     # A part of n texts is dealt out in tiles; every two of them, and each with itself, meet in one task.
     tiles = F.ceil(F.col("n") / TILE).cast("int")
-    members = (parts.join(shared, ["run", "path"])
-               .withColumn("tile", F.pmod(F.xxhash64("text"), tiles).cast("int"))
+    members = (parts.withColumn("tile", F.pmod(F.xxhash64("text"), tiles).cast("int"))
                .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
                .select("path", F.least("tile", "other").alias("left"), F.greatest("tile", "other").alias("right"),
                        "run", "tile", "text"))
-    meeting = _sorted_groups(members.join(texts.select("text", "copies", "paths"), "text").select(
-        "path", "left", "right", "run", "tile", "text", "copies", "paths"))
-    first_met = materialize(meeting.mapInArrow(_needed(runs), meeting.schema), "first-meetings")
+    meeting = _sorted_groups(members.join(ended, "text").join(texts.select("text", "copies", "size"), "text").select(
+        "path", "left", "right", "run", "tile", "text", "copies", "size", "paths"))
+    first_met = materialize(meeting.mapInArrow(_needed(runs, similarity), meeting.schema), "first-meetings")
 
     wanted = first_met.select("text").distinct().join(texts.select("text", "doc_id"), "text").select("doc_id", F.col("text").alias("key"))
     words = documents.select("doc_id", F.col("text").alias("words")).join(wanted, "doc_id").select(F.col("key").alias("text"), "words")
@@ -303,6 +361,15 @@ def _sorted_groups(members: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Keep the document with the least id of each class. Rows with a null id are kept."""
-    extra = near_copy_classes(documents, similarity).where("doc_id != class_id").select("doc_id").distinct()
-    return documents.join(extra, "doc_id", "left_anti").select(documents.columns)
+    """Keep the document with the least id of each class, once.
+
+    Of rows that share an id each text is judged by itself. Rows with a null id are kept.
+    """
+    key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("version")))
+    rows = documents.select(key.alias("doc_id"), "text", F.struct("*").alias("row"))
+    extra = near_copy_classes(rows.select("doc_id", "text"), similarity).where("doc_id != class_id").select("doc_id").distinct()
+    repeated = materialize(rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
+                           .select("doc_id"), "repeated-rows")
+    kept = rows.join(materialize(extra, "near-copies"), "doc_id", "left_anti")
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select("row.*")

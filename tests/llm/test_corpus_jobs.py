@@ -15,11 +15,12 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from paddock.llm import pieces, quality_rules, resampling, secret_scan, token_files, url_filter, vector_search
-from paddock.llm.near_copies import near_copy_classes
+from paddock.llm.near_copies import chosen_paths, drop_near_copies, near_copy_classes, split_parts
 from paddock.llm.packing import pack_documents, place_pieces
 from paddock.llm.repeats import remove_repeats
 from paddock.llm.storage import new_folder
 from paddock.llm.tokens import default_tokenizer
+from paddock.llm.words import mix
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -124,6 +125,27 @@ def test_near_copies_lose_no_link(docs, rows):
     assert all(classes[i] == i for i in links if not links[i])
 
 
+def test_parts_are_split_only_while_they_are_large(spark):
+    tokens = np.concatenate([np.append(np.arange(9), 100 + i) for i in range(40)] + [[500, 501], [500, 501, 502]]).astype(np.uint64)
+    first = np.concatenate([np.arange(41) * 10, [402, 405]])
+    paths = chosen_paths(mix(tokens), first, 3, 4).view(np.int64).tolist()
+    texts = spark.createDataFrame(list(enumerate(paths)), "text long, paths array<long>")
+    parts = split_parts(texts, 3, 4, small=8).collect()
+    place = {(r.text, r.run): paths[r.text].index(r.path) - 4 * r.run for r in parts}
+    assert all(place.get((text, run), 0) == 0 for text in (40, 41) for run in range(3))
+    assert any(place[key] > 0 for key in place if key[0] < 40)
+    sizes = Counter((r.run, r.path) for r in parts)
+    assert all(sizes[r.run, r.path] == r.n > 1 for r in parts)
+    assert all(r.n <= 8 or place[r.text, r.run] == 3 for r in parts)
+
+
+def test_each_text_of_a_repeated_id_is_judged_by_itself(spark):
+    a, b = (" ".join(f"{x}{i}" for i in range(30)) for x in "ab")
+    docs = spark.createDataFrame([(1, a), (2, a), (2, b), (2, b), (3, None), (None, a)], "doc_id long, text string")
+    left = [tuple(r) for r in drop_near_copies(docs).collect()]
+    assert sorted(left, key=str) == sorted([(1, a), (2, b), (3, None), (None, a)], key=str)
+
+
 def test_vector_search_is_exact(spark):
     r = np.random.default_rng(2)
     vectors = [(i, [float(x) for x in r.normal(size=8).round(1)]) for i in range(300)]
