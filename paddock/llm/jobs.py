@@ -11,7 +11,7 @@ from paddock.llm import (collocations, packing, pieces, quality_rules, resamplin
                          token_files, url_filter, vector_search, warc)
 from paddock.llm.near_copies import near_copy_classes
 from paddock.llm.repeats import remove_repeats
-from paddock.llm.storage import new_folder
+from paddock.llm.storage import materialize, new_folder
 from paddock.llm.tokens import default_tokenizer
 
 
@@ -56,15 +56,14 @@ def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 #: Addresses to allow or block, most specific first by length.
 URL_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
              ("allow", "com/fr/"), ("block", "com/de/"))
-#: Words in a site's name that mark advertising, gambling, drug sales and adult content.
-UNWANTED_SITE_WORDS = ("ad", "ads", "adult", "bet", "bets", "casino", "gambling", "pills", "poker", "porn", "spam", "xxx")
 
 
 def judged_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whether to keep each page by its address: the rule that fits best, else a list of unwanted sites."""
-    pages = _table(spark, base_dir, "pages").select("page_id", "url")
+    """Whether to keep each page by its address: the rule that fits best, else a list of sites whose pages say nothing."""
+    pages = _table(spark, base_dir, "pages")
     rules = spark.createDataFrame(URL_RULES, "verdict string, rule string")
-    return url_filter.judge_urls(pages, rules, url_filter.hosts_with_words(pages, UNWANTED_SITE_WORDS)).select(
+    hosts = materialize(url_filter.hosts_without_content(pages), "hosts-without-content")
+    return url_filter.judge_urls(pages.select("page_id", "url"), rules, hosts).select(
         "page_id", "host", "path", "rule", "verdict")
 
 

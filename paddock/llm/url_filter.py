@@ -174,8 +174,19 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_hosts: DataFrame, url
     return judged.withColumn("_best", best).withColumns({"rule": F.col("_best.rule"), "verdict": verdict}).drop("_best", *names)
 
 
-def hosts_with_words(pages: DataFrame, words: tuple[str, ...], url_column: str = "url") -> DataFrame:
-    """Domains of the pages whose own name has one of ``words`` between hyphens, as ``host``."""
+def hosts_without_content(pages: DataFrame, least_text: int = 200, least_pages: int = 5, share: float = 0.5,
+                          url_column: str = "url", html_column: str = "html") -> DataFrame:
+    """Hosts whose pages mostly say nothing or repeat each other, as ``host``.
+
+    A page counts if ``least_text`` characters or more are left without tags and white space, and pages of a host
+    with the same text count once. Hosts are listed if less than ``share`` of their pages count; ones with
+    fewer than ``least_pages`` are left alone. Null pages are empty; addresses without a host say nothing.
+    """
     host, _ = host_and_path(F.col(url_column))
-    named = rf"(?:^|\.)((?:[^.]*-)?(?:{'|'.join(words)})(?:-[^.]*)?\..+)$"
-    return pages.select(F.regexp_extract(host, named, 1).alias("host")).where("host != ''").distinct()
+    # Marks end at the next "<" too, so that pages full of open ones take no longer than others.
+    text = F.regexp_replace(F.coalesce(html_column, F.lit("")), r"<[^<>]*>|\s+", "")
+    texts = pages.select(host.alias("host"), text.alias("text")).where("host != ''").select(
+        "host", F.when(F.length("text") >= least_text, F.xxhash64("text")).alias("text"))
+    return (texts.groupBy("host", "text").agg(F.count("*").alias("pages"))
+            .groupBy("host").agg(F.sum("pages").alias("pages"), F.count("text").alias("telling"))
+            .where((F.col("pages") >= least_pages) & (F.col("telling") < share * F.col("pages"))).select("host"))

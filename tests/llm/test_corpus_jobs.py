@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from paddock.llm import pieces, quality_rules, resampling, secret_scan, token_files, url_filter, vector_search
+from paddock.llm import jobs, pieces, quality_rules, resampling, secret_scan, token_files, url_filter, vector_search
 from paddock.llm.near_copies import chosen_paths, drop_near_copies, near_copy_classes, split_parts
 from paddock.llm.packing import pack_documents, place_pieces
 from paddock.llm.repeats import remove_repeats
@@ -187,6 +187,23 @@ def test_urls_follow_the_longest_rule_then_the_host_list(spark):
                    4: (None, "block"), 5: (None, "block"), 6: (None, "allow")}
 
 
+def test_pages_are_judged_by_rules_and_by_what_their_sites_hold(spark):
+    # Invented sites: one with texts, one with empty pages, one that repeats a page, one too small to tell.
+    story = lambda i: f"<p>{'word ' * 60}{i}</p>"
+    html = {"good.net": story, "empty.net": lambda i: "<p>" * 300 if i else None, "same.net": lambda i: story(0), "small.net": lambda i: ""}
+    rows = [(f"http://{host}/{i}", make(i)) for host, make in html.items() for i in range(3 if host == "small.net" else 6)]
+    rows += [("https://x.EXAMPLE.org/en/12?q", None), ("http://a.com/fr/", ""), (None, None), ("no address", "")]
+    folder = new_folder(spark, "pages")
+    spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string").write.parquet(f"{folder}/pages.parquet")
+    got = {r.page_id: r for r in jobs.judged_pages(spark, folder).collect()}
+    assert len(got) == len(rows)
+    for i, (url, _) in enumerate(rows[:-4]):
+        assert (got[i].rule, got[i].verdict) == (None, "block" if "empty" in url or "same" in url else "allow")
+    last = [tuple(got[i])[1:] for i in range(len(rows) - 4, len(rows))]
+    assert last == [("x.example.org", "/en/12", "example.org/en/1", "block"), ("a.com", "/fr/", "com/fr/", "allow"),
+                    ("", "", None, "allow"), ("", "", None, "allow")]
+
+
 def test_secrets_are_found_and_masked(spark):
     # Invented credentials, made up for this test.
     rows = [(1, "é Token = 'abcdefgh1' end"), (2, "key AKIA" + "Q7" * 8), (3, "deadbeef" * 5), (4, "token=short plain text"), (5, None)]
