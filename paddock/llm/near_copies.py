@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.listed import mark_listed
 from paddock.llm.storage import materialize
 from paddock.llm.words import Words, mix, text_blocks, window_hashes
 
@@ -336,8 +337,10 @@ def near_copy_classes(documents: DataFrame, similarity: float = 0.8, recall: flo
         "path", "left", "right", "run", "tile", "text", "copies", "size", "paths"))
     first_met = materialize(meeting.mapInArrow(_needed(runs, similarity), meeting.schema), "first-meetings")
 
-    wanted = first_met.select("text").distinct().join(texts.select("text", "doc_id"), "text").select("doc_id", F.col("text").alias("key"))
-    words = documents.select("doc_id", F.col("text").alias("words")).join(wanted, "doc_id").select(F.col("key").alias("text"), "words")
+    wanted = materialize(first_met.select("text").distinct().join(texts.select("text", "doc_id"), "text")
+                         .select("doc_id", F.col("text").alias("key")), "texts-to-compare")
+    words = (mark_listed(documents.select("doc_id", F.col("text").alias("words")), "doc_id", wanted, "wanted").where("wanted")
+             .join(wanted, "doc_id").select(F.col("key").alias("text"), "words"))
     compared = _sorted_groups(first_met.join(words, "text").select(*first_met.columns, "words"))
     links = materialize(compared.mapInArrow(_linked(runs, similarity), "text long, root long, links long"), "links-by-part")
 
@@ -367,9 +370,10 @@ def drop_near_copies(documents: DataFrame, similarity: float = 0.8) -> DataFrame
     """
     key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", F.xxhash64("text").alias("version")))
     rows = documents.select(key.alias("doc_id"), "text", F.struct("*").alias("row"))
-    extra = near_copy_classes(rows.select("doc_id", "text"), similarity).where("doc_id != class_id").select("doc_id").distinct()
-    repeated = materialize(rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1")
-                           .select("doc_id"), "repeated-rows")
-    kept = rows.join(materialize(extra, "near-copies"), "doc_id", "left_anti")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select("row.*")
+    extra = materialize(near_copy_classes(rows.select("doc_id", "text"), similarity).where("doc_id != class_id")
+                        .select("doc_id").distinct(), "near-copies")
+    repeated = rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    # Only rows that may have to go are dealt out by id; the others stay where they are.
+    marked = mark_listed(rows, "doc_id", materialize(extra.unionByName(repeated), "near-copies-and-repeated-rows"), "marked")
+    judged = marked.where("marked").join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return marked.where("NOT marked").unionByName(judged).select("row.*")

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from paddock.llm import jobs, pieces, quality_rules, resampling, secret_scan, token_files, url_filter, vector_search
+from paddock.llm.listed import mark_listed
 from paddock.llm.near_copies import chosen_paths, drop_near_copies, near_copy_classes, split_parts
 from paddock.llm.packing import pack_documents, place_pieces
 from paddock.llm.repeats import remove_repeats
@@ -146,6 +147,29 @@ def test_each_text_of_a_repeated_id_is_judged_by_itself(spark):
     assert sorted(left, key=str) == sorted([(1, a), (2, b), (3, None), (None, a)], key=str)
 
 
+def test_few_rows_besides_the_listed_ones_are_marked(spark):
+    rows = spark.range(20000).select(F.when(F.col("id") < 19990, F.col("id")).alias("key"), F.col("id").alias("bits"))
+    marked = mark_listed(rows, "key", spark.range(0, 20000, 10).withColumnRenamed("id", "key"), "marked")
+    got = {r.bits: r.marked for r in marked.collect()}
+    assert len(got) == 20000 and all(got[i] for i in range(0, 19990, 10))
+    assert sum(got.values()) < 1999 + 600 and not any(got[i] for i in range(19990, 20000))
+    assert not mark_listed(rows, "key", rows.select("key").where("key < 0"), "marked").where("marked").count()
+
+
+def test_texts_without_copies_stay_where_they_are(spark):
+    rows = [(i, " ".join(f"{i // 2 if i < 20 else i}w{j}" for j in range(30))) for i in range(400)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    before = {r.doc_id: r.part for r in documents.select("doc_id", F.spark_partition_id().alias("part")).collect()}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a list too long to broadcast
+    try:
+        left = {r.doc_id: r.part for r in drop_near_copies(documents).withColumn("part", F.spark_partition_id()).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert set(left) == set(range(0, 20, 2)) | set(range(20, 400))
+    assert sum(left[i] == before[i] for i in range(20, 400)) > 350
+
+
 def test_vector_search_is_exact(spark):
     r = np.random.default_rng(2)
     vectors = [(i, [float(x) for x in r.normal(size=8).round(1)]) for i in range(300)]
