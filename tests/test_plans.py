@@ -44,7 +44,9 @@ def test_reading_order_window_is_split_by_time_bucket(spark, small_dir):
     assert all("_bucket" in part and "sensor" in part for part in windows), windows
 
 
-@pytest.mark.parametrize("job", [radiation.reading_intervals_job], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [
+    radiation.reading_intervals_job,
+    radiation.forcing_with_srad_job], ids=lambda job: job.__name__)
 def test_readings_are_sorted_once(spark, small_dir, job):
     plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     # A join by probe and time bucket would hold a task's readings a second time, in another order.
