@@ -49,7 +49,8 @@ def test_reading_order_window_is_split_by_time_bucket(spark, small_dir):
     radiation.forcing_with_srad_job,
     radiation.site_daily_srad_job,
     radiation.srad_capped_gaps_job,
-    radiation.srad_histogram_job], ids=lambda job: job.__name__)
+    radiation.srad_histogram_job,
+    radiation.srad_per_sensor_job], ids=lambda job: job.__name__)
 def test_readings_are_sorted_once(spark, small_dir, job):
     plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     # A join by probe and time bucket would hold a task's readings a second time, in another order.
