@@ -10,11 +10,14 @@ no reading of the day has lux.
 The previous reading comes from ``paddock.operators.sequence.previous_time``,
 which orders each probe's history in time buckets rather than in a single
 window partition per probe, so a probe stuck in fast reporting is spread
-over many tasks.
+over many tasks.  The readings are counted first: more of them get more
+tasks, not larger ones.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,9 @@ from paddock.functions.time import utc_date
 from paddock.operators.sequence import DEFAULT_BUCKET_SECONDS, interval_seconds, previous_time
 from paddock.sources.tables import Tables
 
+#: Readings that one task puts in order, some tens of MB.
+READINGS_PER_TASK = 200_000
+
 
 def reading_intervals(readings: DataFrame, max_gap_seconds: float | None = None,
                       bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
@@ -33,7 +39,8 @@ def reading_intervals(readings: DataFrame, max_gap_seconds: float | None = None,
     ``max_gap_seconds`` (an outage then no longer inflates one reading).
     """
     timed = readings.where(F.col("ts").isNotNull())
-    with_prev = previous_time(timed, "sensor", "ts", "export_row", "_prev", bucket_seconds)
+    tasks = max(1, math.ceil(readings.count() / READINGS_PER_TASK))
+    with_prev = previous_time(timed, "sensor", "ts", "export_row", "_prev", bucket_seconds, tasks)
     interval = interval_seconds("ts", "_prev", FIRST_INTERVAL_S)
     if max_gap_seconds is not None:
         interval = F.least(interval, F.lit(float(max_gap_seconds)))

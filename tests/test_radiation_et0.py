@@ -1,6 +1,8 @@
 import math
+from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from paddock.plans import et0 as ez
 from paddock.plans import ingest as iz
