@@ -4,6 +4,7 @@ import pytest
 
 from paddock.plans import (et0, forcing, gapfill, imputation, ingest, packages, quality, radiation, season,
                            soil_response, stations, weather)
+from paddock.sources.tables import Tables
 
 MODULES = [forcing, gapfill, quality, radiation, weather, stations, et0, ingest, imputation, soil_response, season, packages]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
@@ -57,6 +58,17 @@ def test_readings_are_sorted_once(spark, small_dir, job):
     assert not [line for line in plan.splitlines() if "Join " in line and "_bucket" in line], plan
 
 
+@pytest.mark.parametrize("job", [
+    radiation.forcing_with_srad_job,
+], ids=lambda job: job.__name__)
+def test_readings_are_dealt_out_by_their_number(spark, small_dir, job, monkeypatch):
+    monkeypatch.setattr(radiation, "READINGS_PER_TASK", 100)
+    tasks = -(-Tables(spark, small_dir).sensor_readings.count() // 100)
+    plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "RepartitionByExpression" in line and "_bucket" in line]
+    assert dealt and all(line.endswith(f", {tasks}") for line in dealt), plan
+
+
 def test_no_join_can_broadcast_the_rows_of_all_probes(spark, small_dir):
     plan = forcing.forcing_per_sensor_job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join " in line]
